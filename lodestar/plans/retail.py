@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import popularity as pop
+from lodestar.sources import text
 from lodestar.sources.tables import read_table
 
 
@@ -228,3 +229,79 @@ SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price, cu
        country, ingest_ts, count(*) AS copies
 FROM invoice_lines GROUP BY ALL
 """
+
+
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_text")
+
+
+def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transactions of the raw export lines that parse by position."""
+    return text.read_transactions(_export_lines(spark, data_dir))
+
+
+_FIELDS_SQL = r"""
+WITH t AS (SELECT line_id, file_name, line_no, line,
+                  string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM invoice_text),
+v AS (SELECT *, CASE WHEN len(f) < 8 THEN 'short'
+        WHEN NOT (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL) THEN 'bad_quantity'
+        WHEN NOT (regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS INTEGER) IS NOT NULL) THEN 'bad_customer'
+      END AS reason FROM t)
+"""
+
+TYPED_EXPORT_LINES_SQL = _FIELDS_SQL + """
+SELECT line_id, file_name, line_no, f[2] AS product_id, CAST(f[4] AS INTEGER) AS quantity,
+       CAST(f[7] AS INTEGER) AS customer_id, f[8] AS country FROM v WHERE reason IS NULL
+"""
+
+
+def transaction_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines that fail positional parsing, with the first reason."""
+    return text.transaction_line_quarantine(_export_lines(spark, data_dir))
+
+
+EXPORT_QUARANTINE_SQL = _FIELDS_SQL + """
+SELECT line_id, file_name, line_no, line, reason FROM v WHERE reason IS NOT NULL
+"""
+
+
+def popularity_job(lines: DataFrame, s: str, h: int, out_dir: str | None = None) -> DataFrame:
+    """Parse export lines, keep ``s``'s purchases, and report the top ``h`` with the counts.
+
+    With ``out_dir`` the quarantined lines and the report are written there as parquet
+    tables (``quarantine``, ``report``).
+    """
+    parsed = text.parse_transactions(lines)
+    valid = parsed.where(F.col("reason").isNull())
+    counts = valid.agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    bad = parsed.where(F.col("reason").isNotNull())
+    pairs = pop.dataset_counts(valid, [s], product="product_id").select("pairs")
+    popularity = pop.product_popularity(valid, s, product="product_id")
+    top = pop.top_products(popularity, h, product="product_id")
+    bad_count = bad.agg(F.count(F.lit(1)).cast("long").alias("bad_lines"))
+    report = top.crossJoin(F.broadcast(counts)).crossJoin(F.broadcast(pairs)).crossJoin(F.broadcast(bad_count))
+    report = report.select("rank", "product_id", "popularity", "rows", "pairs", "bad_lines")
+    if out_dir:
+        bad.select("line_id", "file_name", "line_no", "line", "reason").write.mode("overwrite") \
+            .parquet(f"{out_dir}/quarantine")
+        report.write.mode("overwrite").parquet(f"{out_dir}/report")
+        report = lines.sparkSession.read.parquet(f"{out_dir}/report")
+    return report
+
+
+def product_popularity_job(spark: SparkSession, data_dir: str, s: str = "United Kingdom", h: int = 10,
+                           out_dir: str | None = None) -> DataFrame:
+    """End-to-end popularity job over the raw export lines."""
+    return popularity_job(_export_lines(spark, data_dir), s, h, out_dir)
+
+
+EXPORT_POPULARITY_JOB_SQL = _FIELDS_SQL + """
+, ok AS (SELECT f[2] AS product_id, CAST(f[4] AS INTEGER) AS quantity, CAST(f[7] AS INTEGER) AS customer_id,
+                f[8] AS country FROM v WHERE reason IS NULL),
+kept AS (SELECT * FROM ok WHERE quantity > 0 AND lower(country) = lower('United Kingdom')),
+p AS (SELECT product_id, count(DISTINCT customer_id) AS popularity FROM kept GROUP BY 1)
+SELECT CAST(rank AS INT) AS rank, product_id, popularity, (SELECT count(*) FROM ok) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT product_id, customer_id FROM kept)) AS pairs,
+       (SELECT count(*) FROM v WHERE reason IS NOT NULL) AS bad_lines
+FROM (SELECT *, row_number() OVER (ORDER BY popularity DESC, product_id) AS rank FROM p) WHERE rank <= 10
+"""
