@@ -185,3 +185,17 @@ def grid_pairs(left: DataFrame, right: DataFrame, radius: float, dim: int, key_c
     joined = lk.join(rk, on)
     d = euclidean(F.col("l_features"), F.col("r_features"), dim)
     return joined.drop(*on).withColumn("dist", d).where(F.col("dist") <= F.lit(float(radius)))
+
+
+def nearest_center_grouped(points: DataFrame, centers: DataFrame, group_cols: Sequence[str], dim: int) -> DataFrame:
+    """Nearest center of each point among its own group's centers (smaller id on ties).
+
+    Centers are packed into one array per group; the packed table (one row per group) is
+    broadcast after a size check, so points are not shuffled.
+    """
+    packed = centers.groupBy(*group_cols).agg(F.collect_list(F.struct("center_id", "features")).alias("_cs"))
+    joined = points.join(checked_broadcast(packed), list(group_cols))
+    best = F.array_min(F.transform("_cs", lambda c: F.struct(
+        euclidean(F.col("features"), c["features"], dim).alias("d"), c["center_id"].alias("c"))))
+    return joined.withColumn("_nn", best).select(
+        *points.columns, F.col("_nn.c").alias("center_id"), F.col("_nn.d").alias("dist"))

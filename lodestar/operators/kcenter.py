@@ -27,6 +27,8 @@ from lodestar.operators.geometry import cell_side, max_abs_coordinate
 # the solver O(n^2).
 FARTHEST_FIRST_KERNEL_ROWS = 2_000_000
 SOLVER_KERNEL_ROWS = 4_000
+# Rows per partition of the solver's persisted positions; every pick scans them.
+SOLVER_ROWS_PER_PARTITION = 100_000
 
 
 def _check(k: int, z: float = 0, alpha: float = 0.0) -> None:
@@ -224,7 +226,7 @@ class _CoverRound:
 
     def __init__(self, positions: DataFrame, candidates: DataFrame, dim: int, score_r: float,
                  cover_r: float, scale: float):
-        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
+        self.dim, self.score_r, self.cover_r, self.scale = dim, score_r, cover_r, scale
         self.g = min(dim, 2)
         self.side = cell_side(score_r / 2, scale)
         self.offs = _offsets(self.side, score_r, self.g)
@@ -257,53 +259,83 @@ class _CoverRound:
             ex = ex.withColumn(n, F.col(n) + F.col(f"_o.o{i}"))
         return ex.drop("_o")
 
-    def _exact(self, cells: DataFrame, uncovered: DataFrame):
-        cand = self.cand.join(F.broadcast(cells.select(*self.cell_names)), self.cell_names, "left_semi")
+    def _best(self, cells: DataFrame, uncovered: DataFrame) -> DataFrame:
+        """One row ``b = struct(s, no, f)``: the best exact score among candidates of ``cells``."""
+        cand = self.cand.join(cells.select(*self.cell_names), self.cell_names, "left_semi")
         shifted = self._shift(cand.select(F.col("ord").alias("_cid"), F.col("features").alias("_cf"),
                                           *self.cell_names))
         near = shifted.join(uncovered, self.cell_names).where(
             euclidean(F.col("features"), F.col("_cf"), self.dim) <= F.lit(self.score_r))
         scores = near.groupBy("_cid", "_cf").agg(F.sum("weight").alias("_s"))
-        best = scores.agg(F.max(F.struct(F.col("_s").alias("s"), (-F.col("_cid")).alias("no"),
-                                         F.col("_cf").alias("f"))).alias("b")).first().b
-        return None if best is None else (int(best.s), -int(best.no), [float(v) for v in best.f])
+        return scores.agg(F.max(F.struct(F.col("_s").alias("s"), (-F.col("_cid")).alias("no"),
+                                         F.col("_cf").alias("f"))).alias("b"))
+
+    def _cover_bound(self, uncovered: DataFrame) -> DataFrame:
+        """One row ``_cub``: an upper bound on the uncovered weight any one pick can cover."""
+        side = cell_side(self.cover_r, self.scale) if self.cover_r > 0 else None
+        if side is None:
+            return uncovered.groupBy("features").agg(F.sum("weight").alias("_w")).agg(F.max("_w").alias("_cub"))
+        cs = [F.floor(c / F.lit(side)).cast("long").alias(f"_d{i}")
+              for i, c in enumerate(coords(F.col("features"), self.dim)[:self.g])]
+        w = uncovered.groupBy(*cs).agg(F.sum("weight").alias("_w"))
+        offs = F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)])
+                         for off in _offsets(side, self.cover_r, self.g)])
+        ex = w.withColumn("_o", F.explode(offs))
+        for i in range(self.g):
+            ex = ex.withColumn(f"_d{i}", F.col(f"_d{i}") + F.col(f"_o.o{i}"))
+        return ex.groupBy(*[f"_d{i}" for i in range(self.g)]).agg(F.sum("_w").alias("_u")) \
+            .agg(F.max("_u").alias("_cub"))
 
     def pick(self, centers: list[list[float]]):
-        """(score, ord, coords) of the next pick, and the uncovered weight before it."""
-        uncovered = self.pos.where(~self.covered(centers)).drop("ord")
-        cell_w = uncovered.groupBy(*self.cell_names).agg(F.sum("weight").alias("_w"))
-        bound = self._shift(cell_w).groupBy(*self.cell_names).agg(F.sum("_w").alias("_ub")) \
-            .join(self.cand_cells, self.cell_names).persist()
-        rest = uncovered.agg(F.sum("weight")).first()[0] or 0
-        if rest <= 0:
+        """((score, ord, coords) of the next pick or None, uncovered weight, cover bound).
+
+        The uncovered points and the cell bounds are persisted, then one job finds the best
+        candidate of the top cells, the threshold it sets, and the best of the other cells
+        whose bound reaches that threshold.
+        """
+        uncovered = self.pos.where(~self.covered(centers)).drop("ord").persist()
+        try:
+            cell_w = uncovered.groupBy(*self.cell_names).agg(F.sum("weight").alias("_w"))
+            bound = self._shift(cell_w).groupBy(*self.cell_names).agg(F.sum("_w").alias("_ub")) \
+                .join(self.cand_cells, self.cell_names).persist()
+            order = [F.col("_ub").desc()] + [F.col(n) for n in self.cell_names]
+            top = bound.orderBy(*order).limit(self.TOP_CELLS).select(*self.cell_names)
+            best_top = self._best(top, uncovered)
+            tau = best_top.select(F.coalesce(F.col("b.s"), F.lit(1)).alias("_tau"))
+            more = bound.crossJoin(F.broadcast(tau)).where(F.col("_ub") >= F.col("_tau")).drop("_tau") \
+                .join(F.broadcast(top), self.cell_names, "left_anti")
+            best = best_top.unionByName(self._best(more, uncovered)).agg(F.max("b").alias("b"))
+            head = uncovered.agg(F.sum("weight").alias("_rest")).crossJoin(self._cover_bound(uncovered))
+            row = best.crossJoin(head).first()
             bound.unpersist()
-            return None, 0
-        order = [F.col("_ub").desc()] + [F.col(n) for n in self.cell_names]
-        top = bound.orderBy(*order).limit(self.TOP_CELLS)
-        best = self._exact(top, uncovered)
-        floor = best[0] if best is not None else 1
-        more = bound.where(F.col("_ub") >= F.lit(floor)).join(top, self.cell_names, "left_anti")
-        other = self._exact(more, uncovered)
-        bound.unpersist()
-        if other is not None and (best is None or (other[0], -other[1]) > (best[0], -best[1])):
-            best = other
-        if best is None:
+        finally:
+            uncovered.unpersist()
+        rest_w, cub, b = row["_rest"] or 0, row["_cub"] or 0, row["b"]
+        if rest_w <= 0:
+            return None, 0, 0
+        if b is None:
             # No candidate reaches uncovered weight: the smallest unchosen candidate, score 0.
-            chosen = [F.col("ord") != F.lit(o) for o in self.chosen]
             cond = F.lit(True)
-            for c in chosen:
-                cond = cond & c
-            row = self.cand.where(cond).orderBy("ord").limit(1).first()
-            if row is None:
-                return None, rest
-            best = (0, int(row.ord), [float(v) for v in row.features])
-        self.chosen.append(best[1])
-        return best, rest
+            for o in self.chosen:
+                cond = cond & (F.col("ord") != F.lit(o))
+            first = self.cand.where(cond).orderBy("ord").limit(1).first()
+            if first is None:
+                return None, rest_w, cub
+            best_t = (0, int(first.ord), [float(v) for v in first.features])
+        else:
+            best_t = (int(b.s), -int(b.no), [float(v) for v in b.f])
+        self.chosen.append(best_t[1])
+        return best_t, rest_w, cub
 
 
 def _cover_distributed(positions: DataFrame, candidates: DataFrame, k: int, score_r: float, cover_r: float,
-                       dim: int, scale: float, total: float):
-    """One radius guess over persisted weighted positions: picks and the weight left."""
+                       dim: int, scale: float, total: float, z: float | None = None):
+    """One radius guess over persisted weighted positions: picks and the weight left.
+
+    With ``z`` the guess stops as soon as it provably leaves more than ``z`` uncovered:
+    the uncovered weight minus (picks left x the most any one pick can cover) exceeds ``z``.
+    Such a guess returns no picks.
+    """
     if score_r <= 0 and cover_r <= 0:
         top = positions.orderBy(F.col("weight").desc(), "ord").limit(k).collect()
         picks, left = [], total
@@ -317,9 +349,11 @@ def _cover_distributed(positions: DataFrame, candidates: DataFrame, k: int, scor
     picks, centers = [], []
     try:
         while len(picks) < k:
-            best, rest = rnd.pick(centers)
+            best, rest, cub = rnd.pick(centers)
             if best is None:
                 break
+            if z is not None and rest - (k - len(picks)) * cub > z:
+                return [], rest - (k - len(picks)) * cub
             centers.append(best[2])
             picks.append((best[1], best[2], best[0], None))
         if not picks:
@@ -333,6 +367,13 @@ def _cover_distributed(positions: DataFrame, candidates: DataFrame, k: int, scor
     return picks, after[-1]
 
 
+def _persist_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``df`` in partitions of about ``SOLVER_ROWS_PER_PARTITION`` rows."""
+    n = df.count()
+    parts = max(1, -(-n // SOLVER_ROWS_PER_PARTITION))
+    return df.repartition(parts).persist(), n
+
+
 def collapse_weighted(points: DataFrame) -> DataFrame:
     """Merge equal positions (-0.0 equals 0.0): smallest ``ord`` and the summed weight.
 
@@ -353,7 +394,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, dim: int, alpha: floa
     """
     _check(k, 0, alpha)
     spark = points.sparkSession
-    pos = collapse_weighted(points).persist()
+    pos, _ = _persist_sized(collapse_weighted(points))
     total = pos.agg(F.sum("weight")).first()[0] or 0
     cand = pos.select("ord", "features") if candidates is None else candidates.select("ord", "features")
     scale = max(max_abs_coordinate(pos, dim, min(dim, 2)), max_abs_coordinate(cand, dim, min(dim, 2)))
@@ -374,7 +415,7 @@ def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: i
     """Radius doubling over one whole group with distributed guesses."""
     m = k + int(z) + 1
     _, r0, rd = initial_radii(points, m, dim)
-    pos = collapse_weighted(points).persist()
+    pos, _ = _persist_sized(collapse_weighted(points))
     total = pos.agg(F.sum("weight")).first()[0] or 0
     scale = max_abs_coordinate(pos, dim, min(dim, 2))
     cand = pos.select("ord", "features")
@@ -382,7 +423,7 @@ def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: i
     try:
         while True:
             picks, left = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * r, (3 + 4 * alpha) * r,
-                                             dim, scale, total)
+                                             dim, scale, total, z=z)
             if left <= z:
                 return r0, r, guesses, picks
             r = rd if r == 0 else r * 2

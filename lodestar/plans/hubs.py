@@ -135,10 +135,10 @@ def hub_objective(spark: SparkSession, data_dir: str, zs: Sequence[int] = (0, 10
 
 
 HUB_OBJECTIVE_SQL = f"""
-WITH d AS (SELECT dist FROM ({NEAREST_SQL})), n AS (SELECT count(*) AS n FROM d),
-z(z) AS (VALUES (0), (100), (1000))
-SELECT z.z, n.n, CASE WHEN n.n <= z.z THEN 0.0 ELSE
-  (SELECT dist FROM d ORDER BY dist DESC LIMIT 1 OFFSET z.z) END AS objective FROM z, n
+WITH d AS (SELECT dist, row_number() OVER (ORDER BY dist DESC) AS rn FROM ({NEAREST_SQL})),
+n AS (SELECT count(*) AS n FROM d), z(z) AS (VALUES (0), (100), (1000))
+SELECT z.z, n.n, CASE WHEN n.n <= z.z THEN 0.0 ELSE d.dist END AS objective
+FROM z CROSS JOIN n LEFT JOIN d ON d.rn = z.z + 1
 """
 
 

@@ -34,7 +34,7 @@ SELECT event_id, run_no, reason IS NULL AS valid, reason FROM (
     WHEN features IS NULL THEN 'null_vector'
     WHEN len(features) <> 7 THEN 'wrong_dimension'
     WHEN list_count(features) <> len(features) THEN 'null_element'
-    WHEN len(list_filter(features, x -> isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+    WHEN len(list_filter(features, lambda x: isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
   END AS reason FROM detector_events)
 """
 

@@ -46,7 +46,7 @@ def _strip_cr(line: Column) -> Column:
 
 
 def _plain_int(field: Column) -> Column:
-    return F.coalesce(field.rlike(PLAIN_INT) & F.try_cast(field, "int").isNotNull(), F.lit(False))
+    return F.coalesce(field.rlike(PLAIN_INT) & field.try_cast("int").isNotNull(), F.lit(False))
 
 
 def parse_transactions(lines: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     return staged.select(
         "line_id", "file_name", "line_no", "line",
         f["product_id"].alias("product_id"),
-        F.try_cast(f["quantity"], "int").alias("quantity"),
-        F.try_cast(f["customer_id"], "int").alias("customer_id"),
+        f["quantity"].try_cast("int").alias("quantity"),
+        f["customer_id"].try_cast("int").alias("customer_id"),
         f["country"].alias("country"),
         reason.alias("reason"))
 
@@ -97,7 +97,7 @@ def parse_points(lines: DataFrame, dims: Mapping[str, int] = POINT_DIMENSIONS) -
     """
     fields = F.transform(F.split(F.col("line"), ",", -1), lambda s: F.trim(s))
     staged = lines.withColumn("_f", fields).withColumn(
-        "_v", F.transform("_f", lambda s: F.try_cast(s, "double")))
+        "_v", F.transform("_f", lambda s: s.try_cast("double")))
     dim = _dimension(F.col("file_name"), dims)
     reason = (F.when(F.trim(F.col("line")) == "", F.lit("empty"))
               .when(F.exists("_f", lambda s: ~s.rlike(NUMBER)), F.lit("not_number"))

@@ -86,6 +86,6 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tol: float =
 
 def spark_vs_sql(spark_df, sql: str, data_dir: str, tol: float = 1e-9) -> None:
     actual = spark_df.toPandas()
-    expected = duck(data_dir).execute(sql).to_arrow_table().to_pandas()
+    expected = duck(data_dir).sql(sql).to_arrow_table().to_pandas()
     expected.columns = list(actual.columns) if len(expected.columns) == len(actual.columns) else expected.columns
     assert_same_rows(actual, expected, tol)
