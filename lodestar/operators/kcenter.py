@@ -27,6 +27,8 @@ from lodestar.operators.geometry import cell_side, max_abs_coordinate
 # the solver O(n^2).
 FARTHEST_FIRST_KERNEL_ROWS = 2_000_000
 SOLVER_KERNEL_ROWS = 4_000
+# Coresets are bounded by blocks x (k+z+1) rows whatever the input size.
+CORESET_SOLVER_KERNEL_ROWS = 16_000
 # Rows per partition of the solver's persisted positions; every pick scans them.
 SOLVER_ROWS_PER_PARTITION = 100_000
 

@@ -83,23 +83,43 @@ def initial_radii(X: np.ndarray, m: int) -> tuple[int, float, float]:
     return taken, min_pair_half(X[:taken]), min_pair_half(X[first_distinct(X, m)])
 
 
-def greedy_cover(D: np.ndarray, w: np.ndarray, k: int, score_radius: float, cover_radius: float):
+def ball_matrix(X: np.ndarray, radius: float, chunk: int = 1024) -> np.ndarray:
+    """Boolean (n, n) matrix of ``dist <= radius``, built in row chunks (n^2 bytes)."""
+    n = X.shape[0]
+    out = np.empty((n, n), dtype=bool)
+    for s in range(0, n, chunk):
+        acc = np.zeros((min(chunk, n - s), n))
+        for j in range(X.shape[1]):
+            diff = X[s:s + chunk, j][:, None] - X[:, j][None, :]
+            acc = acc + diff * diff
+        out[s:s + chunk] = np.sqrt(acc) <= radius
+    return out
+
+
+def _scores(ball: np.ndarray, wu: np.ndarray, chunk: int = 1024) -> np.ndarray:
+    out = np.empty(ball.shape[0])
+    for s in range(0, ball.shape[0], chunk):
+        out[s:s + chunk] = ball[s:s + chunk].astype(np.float64) @ wu
+    return out
+
+
+def greedy_cover(X: np.ndarray, w: np.ndarray, k: int, score_radius: float, cover_radius: float):
     """One radius guess: up to ``k`` picks by uncovered weight within ``score_radius``.
 
     Every point is a candidate, covered or not; the first highest score wins. Each pick
     covers everything within ``cover_radius``. Returns (picks, scores, uncovered after each
     pick, uncovered weight left).
     """
-    n = D.shape[0]
+    n = X.shape[0]
     unc = np.ones(n, dtype=bool)
-    ball = (D <= score_radius).astype(np.float64)
+    ball = ball_matrix(X, score_radius)
     picks, scores, left = [], [], []
     while len(picks) < k and float((w * unc).sum()) > 0:
-        score = ball @ (w * unc)
+        score = _scores(ball, w * unc)
         j = int(np.argmax(score))
         picks.append(j)
         scores.append(float(score[j]))
-        unc &= ~(D[j] <= cover_radius)
+        unc &= ~(dist_to(X, X[j]) <= cover_radius)
         left.append(float(w[unc].sum()))
     return picks, scores, left, float(w[unc].sum())
 
@@ -109,15 +129,13 @@ def kcenter_outliers(X: np.ndarray, w: np.ndarray, k: int, z: float, alpha: floa
 
     Returns (initial_guess, final_guess, n_guesses, picks, scores, uncovered_after).
     """
-    m = k + int(z) + 1 if np.isfinite(z) else X.shape[0]
-    D = pairwise(X)
+    m = k + int(z) + 1
     taken = min(m, X.shape[0])
-    iu = np.triu_indices(taken, 1)
-    r = float(D[:taken, :taken][iu].min()) / 2 if taken >= 2 else 0.0
+    r = min_pair_half(X[:taken])
     initial = r
     guesses = 1
     while True:
-        picks, scores, left, rest = greedy_cover(D, w, k, (1 + 2 * alpha) * r, (3 + 4 * alpha) * r)
+        picks, scores, left, rest = greedy_cover(X, w, k, (1 + 2 * alpha) * r, (3 + 4 * alpha) * r)
         if rest <= z:
             return initial, r, guesses, picks, scores, left
         if r == 0:

@@ -99,7 +99,8 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, dim: int, alpha: float = 2
     m = k + z + 1
     keyed = coreset.select((F.col("block").cast("long") * (m + 1) + F.col("center_rank")).alias("ord"),
                            F.col("ord").alias("src"), "features", "weight")
-    sol = kc.kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha)
+    sol = kc.kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha,
+                              kernel_rows=kc.CORESET_SOLVER_KERNEL_ROWS)
     return sol.join(keyed.select("ord", "src"), "ord").withColumn("ord", F.col("src")).drop("src")
 
 
