@@ -29,6 +29,8 @@ FARTHEST_FIRST_KERNEL_ROWS = 2_000_000
 SOLVER_KERNEL_ROWS = 4_000
 # Coresets are bounded by blocks x (k+z+1) rows whatever the input size.
 CORESET_SOLVER_KERNEL_ROWS = 16_000
+# A separate candidate set up to this size is scored through one persisted ball join.
+LITERAL_CANDIDATES = 256
 # Rows per partition of the solver's persisted positions; every pick scans them.
 SOLVER_ROWS_PER_PARTITION = 100_000
 
@@ -387,6 +389,53 @@ def collapse_weighted(points: DataFrame) -> DataFrame:
         F.min("ord").alias("ord"), F.sum(w).cast("long").alias("weight"))
 
 
+def _cover_from_candidates(pos: DataFrame, cand: DataFrame, k: int, score_r: float, cover_r: float,
+                           dim: int, total: float) -> list[tuple]:
+    """Greedy cover with a separate candidate set (such as hubs): the candidate balls are
+    joined once (candidates broadcast after a size check) and persisted; each pick is one
+    aggregation over them. Only unchosen candidates are scored."""
+    from lodestar.operators.geometry import ball_join
+    centers = cand.select(F.col("ord").alias("center_id"), "features")
+    pairs = ball_join(centers, pos.select("ord", "features", "weight"), score_r, dim,
+                      point_cols=("ord", "features", "weight")).persist()
+    cand_rows = {int(r.ord): [float(v) for v in r.features] for r in cand.collect()}
+    chosen: list[int] = []
+    picks = []
+    try:
+        while len(picks) < k and len(chosen) < len(cand_rows):
+            cov = F.lit(False)
+            for c in chosen:
+                cov = cov | (euclidean_to_literal(F.col("features"), cand_rows[c], dim) <= F.lit(cover_r))
+            free = F.lit(True)
+            for c in chosen:
+                free = free & (F.col("center_id") != F.lit(c))
+            rest = pos.where(~cov).agg(F.sum("weight")).first()[0] or 0
+            if rest <= 0:
+                break
+            best = pairs.where(~cov & free).groupBy("center_id").agg(F.sum("weight").alias("s")) \
+                .agg(F.max(F.struct("s", (-F.col("center_id")).alias("no"))).alias("b")).first().b
+            if best is None:
+                pick, score = min(c for c in cand_rows if c not in chosen), 0
+            else:
+                pick, score = -int(best.no), int(best.s)
+            chosen.append(pick)
+            picks.append((pick, cand_rows[pick], score, None))
+        if picks:
+            after = pos.agg(*[F.sum(F.when(~_any_within(chosen[:i + 1], cand_rows, cover_r, dim),
+                                           F.col("weight"))) for i in range(len(picks))]).first()
+            picks = [(o, f, s, int(a or 0)) for (o, f, s, _), a in zip(picks, after)]
+    finally:
+        pairs.unpersist()
+    return picks
+
+
+def _any_within(ids, rows, radius, dim):
+    out = F.lit(False)
+    for c in ids:
+        out = out | (euclidean_to_literal(F.col("features"), rows[c], dim) <= F.lit(radius))
+    return out
+
+
 def greedy_cover(points: DataFrame, k: int, radius: float, dim: int, alpha: float = 0.0,
                  candidates: DataFrame | None = None) -> DataFrame:
     """One radius guess of the weighted solver over a whole table, distributed.
@@ -398,10 +447,14 @@ def greedy_cover(points: DataFrame, k: int, radius: float, dim: int, alpha: floa
     spark = points.sparkSession
     pos, _ = _persist_sized(collapse_weighted(points))
     total = pos.agg(F.sum("weight")).first()[0] or 0
-    cand = pos.select("ord", "features") if candidates is None else candidates.select("ord", "features")
-    scale = max(max_abs_coordinate(pos, dim, min(dim, 2)), max_abs_coordinate(cand, dim, min(dim, 2)))
-    picks, _ = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius,
-                                  dim, scale, total)
+    if candidates is not None and candidates.limit(LITERAL_CANDIDATES + 1).count() <= LITERAL_CANDIDATES:
+        picks = _cover_from_candidates(pos, candidates.select("ord", "features"), k, (1 + 2 * alpha) * radius,
+                                       (3 + 4 * alpha) * radius, dim, total)
+    else:
+        cand = pos.select("ord", "features") if candidates is None else candidates.select("ord", "features")
+        scale = max(max_abs_coordinate(pos, dim, min(dim, 2)), max_abs_coordinate(cand, dim, min(dim, 2)))
+        picks, _ = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius,
+                                      dim, scale, total)
     pos.unpersist()
     rows = [(i + 1, o, int(s), int(a)) for i, (o, f, s, a) in enumerate(picks)]
     return spark.createDataFrame(rows, "center_rank int, ord bigint, score bigint, uncovered_after bigint")

@@ -183,7 +183,7 @@ def approx_top_products(lines: DataFrame, h: int, rsd: float = 0.01) -> DataFram
     return ranked.select("rank", "stock_code", "popularity_estimate")
 
 
-def approx_dataset_counts(lines: DataFrame, rsd: float = 0.002) -> DataFrame:
+def approx_dataset_counts(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Exact line count and a HyperLogLog++ estimate of distinct pairs under ``"all"``."""
     pair = F.when(F.col("customer_id").isNotNull(),
                   F.concat_ws("\u0001", F.col("stock_code"), F.col("customer_id").cast("string")))

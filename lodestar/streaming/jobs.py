@@ -110,7 +110,7 @@ def hub_load_stream(pickups: DataFrame, hubs: DataFrame, out: str, checkpoint: s
     centers = geo.with_features(hubs.select(F.col("hub_id").alias("center_id"), "lat", "lon"), ["lat", "lon"])
     pts = geo.with_features(pickups.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), ["lat", "lon"])
     near = geo.nearest_center(pts, centers, 2)
-    load = near.groupBy(F.date_trunc("hour", F.col("pickup_ts")).alias("hour"),
+    load = near.groupBy(F.date_trunc("hour", F.col("pickup_ts")).cast("timestamp_ntz").alias("hour"),
                         F.col("center_id").alias("hub_id")).agg(F.count(F.lit(1)).cast("long").alias("pickups"))
     table = VersionedTable(spark, out, ["hour", "hub_id"])
     return _start(load, "update", checkpoint, lambda df, b: table.upsert(df, b), available_now=available_now)

@@ -118,3 +118,27 @@ def test_initial_radius_brute_force(spark):
 def test_nearest_hub_plan_keeps_points_local(spark):
     plan = hubs.nearest_hub(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_greedy_hub_selection_brute_force(spark, sf):
+    import numpy as np
+    from lodestar.plans import clustering
+    d = sf_dir(sf)
+    con = duck(d)
+    P = np.array(con.execute("SELECT lat, lon FROM pickups WHERE lat IS NOT NULL AND lon IS NOT NULL").fetchall())
+    H = con.execute("SELECT hub_id, lat, lon FROM hubs ORDER BY hub_id").fetchall()
+    ids = [h[0] for h in H]
+    C = np.array([[h[1], h[2]] for h in H])
+    D = np.sqrt((C[:, 0][:, None] - P[:, 0][None, :]) ** 2 + (C[:, 1][:, None] - P[:, 1][None, :]) ** 2)
+    unc = np.ones(len(P), dtype=bool)
+    chosen, expected = [], []
+    while len(chosen) < 6 and unc.any():
+        scores = [(-1 if i in chosen else int(((D[i] <= 0.01) & unc).sum())) for i in range(len(ids))]
+        best = max(range(len(ids)), key=lambda i: (scores[i], -ids[i]))
+        before = int(unc.sum())
+        unc &= ~(D[best] <= 0.03)
+        chosen.append(best)
+        expected.append((len(chosen), ids[best], scores[best], before - int(unc.sum()), int(unc.sum())))
+    got = [tuple(r) for r in clustering.greedy_hub_selection(spark, d).orderBy("pick_rank").collect()]
+    assert got == expected
