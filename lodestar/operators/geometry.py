@@ -33,6 +33,21 @@ def small_centers(centers: DataFrame, limit: int) -> list[tuple[int, list[float]
     return sorted((int(r.center_id), [float(v) for v in r.features]) for r in rows)
 
 
+def _double(v: float) -> str:
+    """A SQL double literal that parses to exactly ``v``."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)" if not repr(float(v))[-1].isdigit() else f"{float(v)!r}D"
+
+
+def literal_distance_sql(features: str, point: Sequence[float], dim: int) -> str:
+    """SQL text of the distance from ``features`` to one fixed point, summed left to right."""
+    terms = [f"(({features}[{i}] - {_double(point[i])}) * ({features}[{i}] - {_double(point[i])}))"
+             for i in range(dim)]
+    acc = terms[0]
+    for t in terms[1:]:
+        acc = f"({acc} + {t})"
+    return f"sqrt({acc})"
+
+
 def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame:
     """Add ``center_id`` and ``dist`` of each point's nearest center (smaller id on ties)."""
     inline = small_centers(centers, LITERAL_CENTERS)
@@ -40,13 +55,14 @@ def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame
         if not inline:
             return points.withColumn("center_id", F.lit(None).cast("long")) \
                          .withColumn("dist", F.lit(None).cast("double"))
-        best = F.least(*[F.struct(euclidean_to_literal(F.col("features"), xs, dim).alias("d"),
-                                  F.lit(cid).cast("long").alias("c")) for cid, xs in inline]) \
-            if len(inline) > 1 else F.struct(
-                euclidean_to_literal(F.col("features"), inline[0][1], dim).alias("d"),
-                F.lit(inline[0][0]).cast("long").alias("c"))
-        return points.withColumn("_nn", best).select(
-            *[c for c in points.columns], F.col("_nn.c").alias("center_id"), F.col("_nn.d").alias("dist"))
+        # Plain doubles inside one generated projection: the distances once each, their
+        # minimum, and the first center (in id order) at that minimum.
+        names = [f"_d{i}" for i in range(len(inline))]
+        dists = points.selectExpr("*", *[f"{literal_distance_sql('features', xs, dim)} AS {n}"
+                                         for n, (_, xs) in zip(names, inline)])
+        dist = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        which = "CASE " + " ".join(f"WHEN {n} = {dist} THEN {cid}L" for n, (cid, _) in zip(names, inline)) + " END"
+        return dists.selectExpr(*[f"`{c}`" for c in points.columns], f"{which} AS center_id", f"{dist} AS dist")
     n = centers.count()
     packed = centers.agg(F.collect_list(F.struct("center_id", "features")).alias("_cs"))
     if n <= BROADCAST_CENTERS:
