@@ -38,6 +38,22 @@ def euclidean(a: Column, b: Column, dim: int | None = None) -> Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0).cast("double"), lambda s, x: s + x))
 
 
-def euclidean_to_literal(features: Column, point: Sequence[float], dim: int) -> Column:
-    """Distance from every row's point to one fixed point."""
-    return euclidean_coords(coords(features, dim), [F.lit(float(v)) for v in point])
+def double_sql(v: float) -> str:
+    """A SQL double literal that parses to exactly ``v``."""
+    text = repr(float(v))
+    return f"{text}D" if text[-1].isdigit() else f"CAST('{text}' AS DOUBLE)"
+
+
+def literal_distance_sql(features: str, point: Sequence[float], dim: int) -> str:
+    """SQL text of the distance from array column ``features`` to one fixed point."""
+    terms = [f"(({features}[{i}] - {double_sql(point[i])}) * ({features}[{i}] - {double_sql(point[i])}))"
+             for i in range(dim)]
+    acc = terms[0]
+    for t in terms[1:]:
+        acc = f"({acc} + {t})"
+    return f"sqrt({acc})"
+
+
+def euclidean_to_literal(features: str, point: Sequence[float], dim: int) -> Column:
+    """Distance from every row's point (array column ``features``) to one fixed point."""
+    return F.expr(literal_distance_sql(features, point, dim))

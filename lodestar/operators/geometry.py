@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.distance import coords, euclidean, euclidean_coords, euclidean_to_literal
+from lodestar.functions.distance import coords, euclidean, literal_distance_sql
 
 LITERAL_CENTERS = 256
 BROADCAST_CENTERS = 200_000
@@ -33,21 +33,6 @@ def small_centers(centers: DataFrame, limit: int) -> list[tuple[int, list[float]
     return sorted((int(r.center_id), [float(v) for v in r.features]) for r in rows)
 
 
-def _double(v: float) -> str:
-    """A SQL double literal that parses to exactly ``v``."""
-    return f"CAST('{float(v)!r}' AS DOUBLE)" if not repr(float(v))[-1].isdigit() else f"{float(v)!r}D"
-
-
-def literal_distance_sql(features: str, point: Sequence[float], dim: int) -> str:
-    """SQL text of the distance from ``features`` to one fixed point, summed left to right."""
-    terms = [f"(({features}[{i}] - {_double(point[i])}) * ({features}[{i}] - {_double(point[i])}))"
-             for i in range(dim)]
-    acc = terms[0]
-    for t in terms[1:]:
-        acc = f"({acc} + {t})"
-    return f"sqrt({acc})"
-
-
 def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame:
     """Add ``center_id`` and ``dist`` of each point's nearest center (smaller id on ties)."""
     inline = small_centers(centers, LITERAL_CENTERS)
@@ -215,3 +200,19 @@ def nearest_center_grouped(points: DataFrame, centers: DataFrame, group_cols: Se
         euclidean(F.col("features"), c["features"], dim).alias("d"), c["center_id"].alias("c"))))
     return joined.withColumn("_nn", best).select(
         *points.columns, F.col("_nn.c").alias("center_id"), F.col("_nn.d").alias("dist"))
+
+
+def heaviest_ball(candidates: DataFrame, points: DataFrame, radius: float, dim: int,
+                  weight: str | None = None) -> DataFrame:
+    """The candidate whose inclusive ball holds the most point weight (earliest id on ties).
+
+    One row: center_id, weight. Candidates with empty balls count as weight 0.
+    """
+    w = F.col(weight) if weight else F.lit(1)
+    cols = ("_w",)
+    pairs = ball_join(candidates, points.withColumn("_w", w.cast("long")), radius, dim, point_cols=cols)
+    sums = pairs.groupBy("center_id").agg(F.sum("_w").alias("weight"))
+    every = candidates.select("center_id").join(sums, "center_id", "left").select(
+        "center_id", F.coalesce("weight", F.lit(0)).cast("long").alias("weight"))
+    best = every.agg(F.min(F.struct((-F.col("weight")).alias("nw"), "center_id")).alias("b"))
+    return best.select(F.col("b.center_id").alias("center_id"), (-F.col("b.nw")).cast("long").alias("weight"))

@@ -117,7 +117,7 @@ def _ff_distributed(points: DataFrame, m: int, dim: int) -> list[tuple]:
     picks = [(int(first[0].ord), [float(v) for v in first[0].features], None)]
     final = 0.0
     while True:
-        dists = [euclidean_to_literal(F.col("features"), p[1], dim) for p in picks]
+        dists = [euclidean_to_literal("features", p[1], dim) for p in picks]
         mind = F.least(*dists) if len(dists) > 1 else dists[0]
         best = pts.select(F.struct(mind.alias("d"), (-F.col("ord")).alias("no"), F.col("features").alias("f"))
                           .alias("s")).agg(F.max("s").alias("b")).first().b
@@ -251,7 +251,7 @@ class _CoverRound:
     def covered(self, centers: list[list[float]]):
         if not centers:
             return F.lit(False)
-        tests = [euclidean_to_literal(F.col("features"), c, self.dim) <= F.lit(self.cover_r) for c in centers]
+        tests = [euclidean_to_literal("features", c, self.dim) <= F.lit(self.cover_r) for c in centers]
         out = tests[0]
         for t in tests[1:]:
             out = out | t
@@ -405,7 +405,7 @@ def _cover_from_candidates(pos: DataFrame, cand: DataFrame, k: int, score_r: flo
         while len(picks) < k and len(chosen) < len(cand_rows):
             cov = F.lit(False)
             for c in chosen:
-                cov = cov | (euclidean_to_literal(F.col("features"), cand_rows[c], dim) <= F.lit(cover_r))
+                cov = cov | (euclidean_to_literal("features", cand_rows[c], dim) <= F.lit(cover_r))
             free = F.lit(True)
             for c in chosen:
                 free = free & (F.col("center_id") != F.lit(c))
@@ -432,7 +432,7 @@ def _cover_from_candidates(pos: DataFrame, cand: DataFrame, k: int, score_r: flo
 def _any_within(ids, rows, radius, dim):
     out = F.lit(False)
     for c in ids:
-        out = out | (euclidean_to_literal(F.col("features"), rows[c], dim) <= F.lit(radius))
+        out = out | (euclidean_to_literal("features", rows[c], dim) <= F.lit(radius))
     return out
 
 
@@ -539,3 +539,20 @@ def kcenter_outliers(points: DataFrame, k: int, z: float, dim: int, alpha: float
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def kcenter_outliers_coreset(points: DataFrame, k: int, z: int, dim: int, block: str = "block",
+                             alpha: float = 2.0) -> DataFrame:
+    """Two-round k-center with outliers: the weighted coreset of every block, then the
+    weighted solver with ``alpha`` on the coreset in (block, pick) order.
+
+    Rows as ``kcenter_outliers``, with ``ord`` the input's order key of each center.
+    """
+    _check(k, z, alpha)
+    m = k + z + 1
+    cs = weighted_coreset(points, k, z, dim, block=block)
+    keyed = cs.select((F.col(block).cast("long") * (m + 1) + F.col("center_rank")).alias("ord"),
+                      F.col("ord").alias("src"), "features", "weight")
+    sol = kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha,
+                           kernel_rows=CORESET_SOLVER_KERNEL_ROWS)
+    return sol.join(keyed.select("ord", "src"), "ord").withColumn("ord", F.col("src")).drop("src")

@@ -177,3 +177,18 @@ def test_coreset_weights_sum_and_input_order(spark):
         return (r.block, r.center_rank)
 
     assert [(r.ord, r.weight) for r in sorted(cs, key=key)] == [(r.ord, r.weight) for r in sorted(cs2, key=key)]
+
+
+def test_heaviest_ball_earliest_on_ties(spark):
+    pts = _df(spark, [(0.0, 0.0), (0.0, 1.0), (5.0, 5.0), (5.0, 6.0)]).withColumnRenamed("ord", "point_id")
+    cands = spark.createDataFrame([(3, [5.0, 5.5]), (1, [0.0, 0.5]), (2, [9.0, 9.0])],
+                                  "center_id bigint, features array<double>")
+    row = geo.heaviest_ball(cands, pts, 0.5, 2).first()
+    assert (row.center_id, row.weight) == (1, 2)
+    assert geo.heaviest_ball(cands, pts, 0.01, 2).first().center_id == 1
+
+
+def test_two_round_operator_matches_fixture(spark):
+    pts = _df(spark, CORESET_SET, block=True)
+    sol = kc.kcenter_outliers_coreset(pts, 3, 2, 2).orderBy("center_rank").collect()
+    assert [r.ord for r in sol] == [1, 6, 10]

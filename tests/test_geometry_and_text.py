@@ -142,3 +142,39 @@ def test_greedy_hub_selection_brute_force(spark, sf):
         expected.append((len(chosen), ids[best], scores[best], before - int(unc.sum()), int(unc.sum())))
     got = [tuple(r) for r in clustering.greedy_hub_selection(spark, d).orderBy("pick_rank").collect()]
     assert got == expected
+
+
+def test_read_lines_numbers_each_file(spark, tmp_path):
+    from lodestar.sources import text
+    (tmp_path / "a.txt").write_text("x1\nx2\nx3\n")
+    (tmp_path / "b.txt").write_text("y1\ny2")
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line)
+                 for r in text.read_lines(spark, str(tmp_path)).collect())
+    assert got == [("a.txt", 1, "x1"), ("a.txt", 2, "x2"), ("a.txt", 3, "x3"), ("b.txt", 1, "y1"), ("b.txt", 2, "y2")]
+
+
+# A made-up sample: a repeat purchase, a return, a zero quantity, mixed case and a tie.
+SAMPLE = ["t1,10,x,2,x,x,1,Italy", "t2,10,x,1,x,x,1,Italy", "t3,10,x,5,x,x,2,ITALY", "t4,9,x,1,x,x,1,Italy",
+          "t5,9,x,-1,x,x,3,Italy", "t6,9,x,4,x,x,4,France", "t7,A1,x,0,x,x,2,Italy", "t8,A1,x,3,x,x,4,France"]
+
+
+@pytest.mark.parametrize("s,positive_only,pairs,popularity,top", [
+    ("italy", False, 3, {"10": 2, "9": 1}, "10"),
+    ("all", False, 7, {"10": 2, "9": 3, "A1": 2}, "9"),
+    ("all", True, 5, {"10": 2, "9": 2, "A1": 1}, "10"),
+    ("Spain", False, 0, {}, None),
+])
+def test_transaction_sample(spark, s, positive_only, pairs, popularity, top):
+    from lodestar.operators import popularity as pop
+    from lodestar.sources import text
+    lines = spark.createDataFrame([(i, "f", i + 1, ln) for i, ln in enumerate(SAMPLE)],
+                                  "line_id bigint, file_name string, line_no int, line string")
+    tx = text.read_transactions(lines)
+    counts = pop.dataset_counts(tx, [s], positive_only, product="product_id").first()
+    assert (counts.rows, counts.pairs) == (8, pairs)
+    got = {r.product_id: r.popularity for r in pop.product_popularity(tx, s, positive_only, product="product_id").collect()}
+    assert got == popularity
+    best = pop.top_products(pop.product_popularity(tx, s, positive_only, product="product_id"), 1, "product_id").collect()
+    assert (best[0].product_id if best else None) == top
+    listing = pop.popularity_listing(tx, s, positive_only, product="product_id").orderBy("position").collect()
+    assert [r.product_id for r in listing] == sorted(popularity)
