@@ -205,6 +205,22 @@ def initial_radii(points: DataFrame, m: int, dim: int) -> tuple[int, float, floa
 
 # ---------------------------------------------------------------- greedy solver
 
+def cover_bound(uncovered: DataFrame, cover_r: float, scale: float, g: int, dim: int) -> DataFrame:
+    """One row ``_cub``: an upper bound on the weight any one pick can cover within
+    ``cover_r``: the largest weight of a 3 x 3 block of grid cells of side ``cover_r``."""
+    if cover_r <= 0:
+        return uncovered.groupBy("features").agg(F.sum("weight").alias("_w")).agg(F.max("_w").alias("_cub"))
+    side = cell_side(cover_r, scale)
+    cs = [F.floor(c / F.lit(side)).cast("long").alias(f"_d{i}") for i, c in enumerate(coords(F.col("features"), dim)[:g])]
+    w = uncovered.groupBy(*cs).agg(F.sum("weight").alias("_w"))
+    offs = F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)])
+                     for off in _offsets(side, cover_r, g)])
+    ex = w.withColumn("_o", F.explode(offs))
+    for i in range(g):
+        ex = ex.withColumn(f"_d{i}", F.col(f"_d{i}") + F.col(f"_o.o{i}"))
+    return ex.groupBy(*[f"_d{i}" for i in range(g)]).agg(F.sum("_w").alias("_u")).agg(F.max("_u").alias("_cub"))
+
+
 def _offsets(side: float, radius: float, g: int) -> list[tuple[int, ...]]:
     """Cell offsets that can hold a point within ``radius`` of a point in the centre cell."""
     reach = int(math.ceil(radius / side)) + 1
@@ -275,20 +291,7 @@ class _CoverRound:
                                          F.col("_cf").alias("f"))).alias("b"))
 
     def _cover_bound(self, uncovered: DataFrame) -> DataFrame:
-        """One row ``_cub``: an upper bound on the uncovered weight any one pick can cover."""
-        side = cell_side(self.cover_r, self.scale) if self.cover_r > 0 else None
-        if side is None:
-            return uncovered.groupBy("features").agg(F.sum("weight").alias("_w")).agg(F.max("_w").alias("_cub"))
-        cs = [F.floor(c / F.lit(side)).cast("long").alias(f"_d{i}")
-              for i, c in enumerate(coords(F.col("features"), self.dim)[:self.g])]
-        w = uncovered.groupBy(*cs).agg(F.sum("weight").alias("_w"))
-        offs = F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)])
-                         for off in _offsets(side, self.cover_r, self.g)])
-        ex = w.withColumn("_o", F.explode(offs))
-        for i in range(self.g):
-            ex = ex.withColumn(f"_d{i}", F.col(f"_d{i}") + F.col(f"_o.o{i}"))
-        return ex.groupBy(*[f"_d{i}" for i in range(self.g)]).agg(F.sum("_w").alias("_u")) \
-            .agg(F.max("_u").alias("_cub"))
+        return cover_bound(uncovered, self.cover_r, self.scale, self.g, self.dim)
 
     def pick(self, centers: list[list[float]]):
         """((score, ord, coords) of the next pick or None, uncovered weight, cover bound).
@@ -332,8 +335,113 @@ class _CoverRound:
         return best_t, rest_w, cub
 
 
-def _cover_distributed(positions: DataFrame, candidates: DataFrame, k: int, score_r: float, cover_r: float,
-                       dim: int, scale: float, total: float, z: float | None = None):
+class _TileRound:
+    """Exact argmax of uncovered weight within the score radius, one Spark stage per pick.
+
+    For a guess, points are grouped by hashed grid cell (side twice the score radius), each
+    group also holding a halo copy of every point within the score radius of its cells; the
+    grouped table is persisted hash-partitioned by group. A pick is one grouped Arrow pass in
+    which every group scores its own candidates exactly (with cell bounds pruning) and
+    returns its best; the driver keeps the best of at most ``groups`` rows.
+    """
+
+    ROWS_PER_GROUP = 100_000
+
+    def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float, n: int):
+        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
+        self.g = min(dim, 2)
+        spark = positions.sparkSession
+        self.groups = max(int(spark.sparkContext.defaultParallelism), -(-n // self.ROWS_PER_GROUP))
+        self.tile = cell_side(2 * score_r, scale)
+        self.side = cell_side(score_r / 2, scale)
+        self.offs = _offsets(self.side, score_r, self.g)
+        xs = coords(F.col("features"), dim)[:self.g]
+        tiles = [F.floor(c / F.lit(self.tile)).cast("long") for c in xs]
+        margin = score_r * (1 + 2.0 ** -20) + abs(scale) * 2.0 ** -40
+        home = positions.select("ord", "features", "weight", *[t.alias(f"_t{i}") for i, t in enumerate(tiles)])
+        neigh = [(a,) for a in (-1, 0, 1)] if self.g == 1 else [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
+        def group_of(off):
+            return F.pmod(F.xxhash64(*[F.col(f"_t{i}") + F.lit(o) for i, o in enumerate(off)]), F.lit(self.groups))
+
+        home_g = group_of((0,) * self.g)
+        halo = []
+        for off in neigh:
+            if all(o == 0 for o in off):
+                continue
+            near = F.lit(True)
+            for i, o in enumerate(off):
+                lo = (F.col(f"_t{i}") + F.lit(o)) * F.lit(self.tile)
+                if o > 0:
+                    near = near & (lo - xs[i] <= F.lit(margin))
+                elif o < 0:
+                    near = near & (xs[i] - (lo + F.lit(self.tile)) <= F.lit(margin))
+            halo.append(F.when(near, group_of(off)))
+        # Each point once in its home group (a candidate there) and once in every other
+        # group that owns a neighbouring tile within the score radius.
+        staged = home.withColumn("_h", home_g).withColumn(
+            "_o", F.array_distinct(F.filter(F.array(*halo), lambda x: x.isNotNull())))
+        targets = F.concat(F.array(F.struct(F.col("_h").alias("g"), F.lit(True).alias("core"))),
+                           F.transform(F.filter("_o", lambda x: x != F.col("_h")),
+                                       lambda x: F.struct(x.alias("g"), F.lit(False).alias("core"))))
+        rows = staged.select("ord", "features", "weight", F.explode(targets).alias("_c")).select(
+            F.col("_c.g").alias("_g"), "ord", "features", "weight", F.col("_c.core").alias("core"))
+        self.rows = rows.repartition(self.groups, "_g").persist()
+        self.chosen: list[int] = []
+        self.cub = cover_bound(positions, cover_r, scale, self.g, dim).first()["_cub"] or 0
+
+    def close(self):
+        self.rows.unpersist()
+
+    def covered(self, centers: list[list[float]]):
+        if not centers:
+            return F.lit(False)
+        tests = [euclidean_to_literal("features", c, self.dim) <= F.lit(self.cover_r) for c in centers]
+        out = tests[0]
+        for t in tests[1:]:
+            out = out | t
+        return out
+
+    def pick(self, centers: list[list[float]]):
+        score_r, cover_r, side, offs = self.score_r, self.cover_r, self.side, self.offs
+        C = np.asarray(centers, dtype=np.float64) if centers else np.zeros((0, self.dim))
+
+        def one(pdf: pd.DataFrame) -> dict:
+            X = _matrix(pdf["features"])
+            w = pdf["weight"].to_numpy(dtype=np.float64)
+            ords = pdf["ord"].to_numpy(dtype=np.int64)
+            core = pdf["core"].to_numpy(dtype=bool)
+            unc = np.ones(len(X), dtype=bool)
+            for c in C:
+                unc &= ~(kernels.dist_to(X, c) <= cover_r)
+            best = kernels.best_in_group(X, w, ords, core, unc, score_r, side, offs) if len(X) else None
+            rest = float(w[unc & core].sum())
+            if best is None:
+                return {"s": None, "o": None, "f": None, "rest": rest}
+            return {"s": best[0], "o": best[1], "f": list(map(float, best[2])), "rest": rest}
+
+        def run(batches):
+            # Rows are hash-partitioned by group, so every group is whole in its partition.
+            parts = list(batches)
+            if not parts:
+                return
+            pdf = pd.concat(parts, ignore_index=True)
+            yield pd.DataFrame([one(g) for _, g in pdf.groupby("_g", sort=False)])
+
+        out = self.rows.mapInPandas(run, "s double, o bigint, f array<double>, rest double").collect()
+        rest = sum(r.rest for r in out)
+        bests = [(r.s, -r.o, r.f) for r in out if r.s is not None]
+        if rest <= 0:
+            return None, 0, 0
+        if not bests:
+            return None, rest, self.cub
+        s_, no, f = max(bests)
+        self.chosen.append(-no)
+        return (int(s_), -no, [float(v) for v in f]), rest, self.cub
+
+
+def _cover_distributed(positions: DataFrame, candidates: DataFrame | None, k: int, score_r: float,
+                       cover_r: float, dim: int, scale: float, total: float, z: float | None = None,
+                       n: int | None = None):
     """One radius guess over persisted weighted positions: picks and the weight left.
 
     With ``z`` the guess stops as soon as it provably leaves more than ``z`` uncovered:
@@ -349,7 +457,14 @@ def _cover_distributed(positions: DataFrame, candidates: DataFrame, k: int, scor
             if left <= 0:
                 break
         return picks, left
-    rnd = _CoverRound(positions, candidates, dim, score_r, cover_r, scale)
+    if candidates is None:
+        if z is not None:
+            cub = cover_bound(positions, cover_r, scale, min(dim, 2), dim).first()["_cub"] or 0
+            if total - k * cub > z:
+                return [], total - k * cub
+        rnd = _TileRound(positions, dim, score_r, cover_r, scale, n or positions.count())
+    else:
+        rnd = _CoverRound(positions, candidates, dim, score_r, cover_r, scale)
     picks, centers = [], []
     try:
         while len(picks) < k:
@@ -451,8 +566,10 @@ def greedy_cover(points: DataFrame, k: int, radius: float, dim: int, alpha: floa
         picks = _cover_from_candidates(pos, candidates.select("ord", "features"), k, (1 + 2 * alpha) * radius,
                                        (3 + 4 * alpha) * radius, dim, total)
     else:
-        cand = pos.select("ord", "features") if candidates is None else candidates.select("ord", "features")
-        scale = max(max_abs_coordinate(pos, dim, min(dim, 2)), max_abs_coordinate(cand, dim, min(dim, 2)))
+        cand = None if candidates is None else candidates.select("ord", "features")
+        scale = max_abs_coordinate(pos, dim, min(dim, 2))
+        if cand is not None:
+            scale = max(scale, max_abs_coordinate(cand, dim, min(dim, 2)))
         picks, _ = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius,
                                       dim, scale, total)
     pos.unpersist()
@@ -470,15 +587,15 @@ def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: i
     """Radius doubling over one whole group with distributed guesses."""
     m = k + int(z) + 1
     _, r0, rd = initial_radii(points, m, dim)
-    pos, _ = _persist_sized(collapse_weighted(points))
+    pos, n = _persist_sized(collapse_weighted(points))
     total = pos.agg(F.sum("weight")).first()[0] or 0
     scale = max_abs_coordinate(pos, dim, min(dim, 2))
-    cand = pos.select("ord", "features")
+    cand = None
     r, guesses = r0, 1
     try:
         while True:
             picks, left = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * r, (3 + 4 * alpha) * r,
-                                             dim, scale, total, z=z)
+                                             dim, scale, total, z=z, n=n)
             if left <= z:
                 return r0, r, guesses, picks
             r = rd if r == 0 else r * 2

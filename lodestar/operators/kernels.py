@@ -145,3 +145,77 @@ def kcenter_outliers(X: np.ndarray, w: np.ndarray, k: int, z: float, alpha: floa
         else:
             r = r * 2
         guesses += 1
+
+
+def _cell_keys(X: np.ndarray, side: float, g: int) -> np.ndarray:
+    cells = np.floor(X[:, :g] / side).astype(np.int64)
+    if g == 1:
+        return cells[:, 0]
+    return cells[:, 0] * np.int64(1 << 31) + cells[:, 1]
+
+
+def best_in_group(X: np.ndarray, w: np.ndarray, ords: np.ndarray, core: np.ndarray, uncovered: np.ndarray,
+                  score_r: float, side: float, offsets: list[tuple[int, ...]]):
+    """Exact best candidate among the ``core`` rows of one group: the highest uncovered weight
+    within ``score_r`` (smallest ``ord`` on ties), or None when no candidate scores.
+
+    The group holds every point within ``score_r`` of its core rows. Points sit in cells of
+    side ``side``; a cell's uncovered weight over ``offsets`` bounds its candidates' scores,
+    and cells are scored exactly in decreasing bound until the bound drops below the best.
+    """
+    g = len(offsets[0])
+    keys = _cell_keys(X, side, g)
+    order = np.argsort(keys, kind="stable")
+    skeys = keys[order]
+    ukeys, starts = np.unique(skeys, return_index=True)
+    ends = np.append(starts[1:], len(skeys))
+    wu = np.where(uncovered, w, 0.0)
+    cell_w = np.add.reduceat(wu[order], starts) if len(starts) else np.zeros(0)
+
+    def shift(key, off):
+        if g == 1:
+            return key + off[0]
+        return key + np.int64(off[0]) * np.int64(1 << 31) + np.int64(off[1])
+
+    cand_keys = np.unique(keys[core])
+    ub = np.zeros(len(cand_keys))
+    for off in offsets:
+        target = shift(cand_keys, off)
+        pos = np.searchsorted(ukeys, target)
+        pos_c = np.minimum(pos, len(ukeys) - 1)
+        hit = ukeys[pos_c] == target
+        ub += np.where(hit, cell_w[pos_c], 0.0)
+    best = None
+    for ci in np.argsort(-ub, kind="stable"):
+        if best is not None and ub[ci] < best[0]:
+            break
+        if ub[ci] <= 0:
+            break
+        key = cand_keys[ci]
+        i0 = np.searchsorted(ukeys, key)
+        members = order[starts[i0]:ends[i0]]
+        cands = members[core[members]]
+        nb = []
+        for off in offsets:
+            t = shift(np.int64(key), off)
+            j = np.searchsorted(ukeys, t)
+            if j < len(ukeys) and ukeys[j] == t:
+                nb.append(order[starts[j]:ends[j]])
+        nb = np.concatenate(nb)
+        nb = nb[uncovered[nb]]
+        if len(nb) == 0:
+            continue
+        acc = np.zeros((len(cands), len(nb)))
+        for d in range(X.shape[1]):
+            diff = X[cands, d][:, None] - X[nb, d][None, :]
+            acc = acc + diff * diff
+        scores = ((np.sqrt(acc) <= score_r) * w[nb][None, :]).sum(axis=1)
+        top = scores.max()
+        if top <= 0:
+            continue
+        winner = cands[scores == top]
+        idx = winner[np.argmin(ords[winner])]
+        o = int(ords[idx])
+        if best is None or (top, -o) > (best[0], -best[1]):
+            best = (float(top), o, X[idx])
+    return best
