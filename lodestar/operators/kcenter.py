@@ -346,6 +346,7 @@ class _TileRound:
     """
 
     ROWS_PER_GROUP = 100_000
+    HOT_TILE_ROWS = 50_000
 
     def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float, n: int):
         self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
@@ -360,13 +361,34 @@ class _TileRound:
         margin = score_r * (1 + 2.0 ** -20) + abs(scale) * 2.0 ** -40
         home = positions.select("ord", "features", "weight", *[t.alias(f"_t{i}") for i, t in enumerate(tiles)])
         neigh = [(a,) for a in (-1, 0, 1)] if self.g == 1 else [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-        def group_of(off):
-            return F.pmod(F.xxhash64(*[F.col(f"_t{i}") + F.lit(o) for i, o in enumerate(off)]), F.lit(self.groups))
-
-        home_g = group_of((0,) * self.g)
-        halo = []
+        # Tiles holding more than HOT_TILE_ROWS points are split: their candidates are spread
+        # over several virtual tiles by a hash of ord, each with a copy of the tile's points.
+        counts = home.groupBy(*[f"_t{i}" for i in range(self.g)]).count().where(
+            F.col("count") > F.lit(self.HOT_TILE_ROWS)).collect()
+        hot = {tuple(int(r[f"_t{i}"]) for i in range(self.g)): -(-int(r["count"]) // self.HOT_TILE_ROWS)
+               for r in counts}
+
+        def splits_of(tcols):
+            expr = F.lit(1)
+            for key, n_split in hot.items():
+                cond = F.lit(True)
+                for c, v in zip(tcols, key):
+                    cond = cond & (c == F.lit(v))
+                expr = F.when(cond, F.lit(n_split)).otherwise(expr)
+            return expr
+
+        def group_ids(off, core_ok):
+            tcols = [F.col(f"_t{i}") + F.lit(o) for i, o in enumerate(off)]
+            n_split = splits_of(tcols)
+            own = F.pmod(F.xxhash64(F.col("ord")), n_split)
+            return F.transform(F.sequence(F.lit(0), n_split - 1), lambda salt: F.struct(
+                F.pmod(F.xxhash64(*tcols, salt), F.lit(self.groups)).alias("g"),
+                (~(F.lit(core_ok) & (salt == own))).alias("nc")))
+
+        entries = []
         for off in neigh:
             if all(o == 0 for o in off):
+                entries.append(group_ids(off, True))
                 continue
             near = F.lit(True)
             for i, o in enumerate(off):
@@ -375,16 +397,14 @@ class _TileRound:
                     near = near & (lo - xs[i] <= F.lit(margin))
                 elif o < 0:
                     near = near & (xs[i] - (lo + F.lit(self.tile)) <= F.lit(margin))
-            halo.append(F.when(near, group_of(off)))
-        # Each point once in its home group (a candidate there) and once in every other
-        # group that owns a neighbouring tile within the score radius.
-        staged = home.withColumn("_h", home_g).withColumn(
-            "_o", F.array_distinct(F.filter(F.array(*halo), lambda x: x.isNotNull())))
-        targets = F.concat(F.array(F.struct(F.col("_h").alias("g"), F.lit(True).alias("core"))),
-                           F.transform(F.filter("_o", lambda x: x != F.col("_h")),
-                                       lambda x: F.struct(x.alias("g"), F.lit(False).alias("core"))))
-        rows = staged.select("ord", "features", "weight", F.explode(targets).alias("_c")).select(
-            F.col("_c.g").alias("_g"), "ord", "features", "weight", F.col("_c.core").alias("core"))
+            entries.append(F.when(near, group_ids(off, False)).otherwise(
+                F.array().cast("array<struct<g:bigint,nc:boolean>>")))
+        # Every group a point must reach, once, as a candidate where it is one: sort by
+        # (group, not-candidate) and keep the first entry of each group.
+        ordered = F.array_sort(F.flatten(F.array(*entries)))
+        distinct = F.filter(ordered, lambda e, i: (i == 0) | (e["g"] != ordered[i - 1]["g"]))
+        rows = home.select("ord", "features", "weight", F.explode(distinct).alias("_c")).select(
+            F.col("_c.g").alias("_g"), "ord", "features", "weight", (~F.col("_c.nc")).alias("core"))
         self.rows = rows.repartition(self.groups, "_g").persist()
         self.chosen: list[int] = []
         self.cub = cover_bound(positions, cover_r, scale, self.g, dim).first()["_cub"] or 0

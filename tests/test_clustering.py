@@ -192,3 +192,18 @@ def test_two_round_operator_matches_fixture(spark):
     pts = _df(spark, CORESET_SET, block=True)
     sol = kc.kcenter_outliers_coreset(pts, 3, 2, 2).orderBy("center_rank").collect()
     assert [r.ord for r in sol] == [1, 6, 10]
+
+
+def test_hot_tiles_split_gives_same_picks(spark, monkeypatch):
+    monkeypatch.setattr(kc._TileRound, "HOT_TILE_ROWS", 3)
+    rng = np.random.default_rng(11)
+    X = np.round(rng.normal(size=(80, 2)) * 2, 0) / 2
+    pts = [tuple(map(float, p)) for p in X]
+    df = _df(spark, pts)
+    expected, left = _brute_cover(pts, [1] * len(pts), 4, 0.9, 2.7)
+    got = kc.greedy_cover(df, 4, 0.9, 2).orderBy("center_rank").collect()
+    assert [r.ord - 1 for r in got] == expected
+    assert got[-1].uncovered_after == left
+    a = kc.kcenter_outliers(df, 3, 4, 2).orderBy("center_rank").collect()
+    b = kc.kcenter_outliers(df, 3, 4, 2, kernel_rows=0).orderBy("center_rank").collect()
+    assert [(r.ord, r.final_guess, r.n_guesses) for r in a] == [(r.ord, r.final_guess, r.n_guesses) for r in b]
