@@ -45,9 +45,10 @@ def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame
         names = [f"_d{i}" for i in range(len(inline))]
         dists = points.selectExpr("*", *[f"{literal_distance_sql('features', xs, dim)} AS {n}"
                                          for n, (_, xs) in zip(names, inline)])
-        dist = f"least({', '.join(names)})" if len(names) > 1 else names[0]
-        which = "CASE " + " ".join(f"WHEN {n} = {dist} THEN {cid}L" for n, (cid, _) in zip(names, inline)) + " END"
-        return dists.selectExpr(*[f"`{c}`" for c in points.columns], f"{which} AS center_id", f"{dist} AS dist")
+        least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        with_min = dists.selectExpr("*", f"{least} AS _m")
+        which = "CASE " + " ".join(f"WHEN {n} = _m THEN {cid}L" for n, (cid, _) in zip(names, inline)) + " END"
+        return with_min.selectExpr(*[f"`{c}`" for c in points.columns], f"{which} AS center_id", "_m AS dist")
     n = centers.count()
     packed = centers.agg(F.collect_list(F.struct("center_id", "features")).alias("_cs"))
     if n <= BROADCAST_CENTERS:
