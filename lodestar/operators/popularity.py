@@ -2,8 +2,8 @@
 
 A country argument ``s`` keeps lines with quantity > 0 whose country equals ``s`` ignoring
 case (spaces and accents count as written, a null country never matches). The argument
-``"all"`` (any case) keeps every line whatever its quantity or country, as the original
-report did; ``positive_only=True`` applies the quantity test to ``"all"`` too.
+``"all"`` (any case) keeps every line whatever its quantity or country, zero and negative
+quantities included; ``positive_only=True`` applies the quantity test to ``"all"`` too.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ def point_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_detector_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict and reason for every detector event's 7-feature vector."""
+    """Validity and reason for every detector event's 7-feature vector."""
     return text.validate_vectors(read_table(spark, data_dir, "detector_events"), 7)
 
 

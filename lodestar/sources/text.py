@@ -1,7 +1,7 @@
 """Raw text scans: positional export lines, point lines and raw files on disk.
 
 Validation happens in the projection that produces the typed columns, so every line gets
-exactly one verdict: a typed row or a quarantine reason. Nothing is parsed in Python.
+exactly one outcome: a typed row or a quarantine reason. Nothing is parsed in Python.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def test_job_matches_sql(spark, sf, job, sql):
     spark_vs_sql(job(spark, sf_dir(sf)), sql, sf_dir(sf))
 
 
-def test_every_export_line_has_one_verdict(spark):
+def test_every_export_line_has_one_outcome(spark):
     d = sf_dir("odd")
     good = retail.read_transactions(spark, d).select("line_id")
     bad = retail.transaction_line_quarantine(spark, d).select("line_id")
