@@ -44,10 +44,14 @@ def double_sql(v: float) -> str:
     return f"{text}D" if text[-1].isdigit() else f"CAST('{text}' AS DOUBLE)"
 
 
-def literal_distance_sql(features: str, point: Sequence[float], dim: int) -> str:
-    """SQL text of the distance from array column ``features`` to one fixed point."""
-    terms = [f"(({features}[{i}] - {double_sql(point[i])}) * ({features}[{i}] - {double_sql(point[i])}))"
-             for i in range(dim)]
+def literal_distance_sql(features: str | Sequence[str], point: Sequence[float], dim: int) -> str:
+    """SQL text of the distance from array column ``features`` (or one column per
+    coordinate) to one fixed point."""
+    if isinstance(features, str):
+        xs = [f"{features}[{i}]" for i in range(dim)]
+    else:
+        xs = [f"`{c}`" for c in features]
+    terms = [f"(({xs[i]} - {double_sql(point[i])}) * ({xs[i]} - {double_sql(point[i])}))" for i in range(dim)]
     acc = terms[0]
     for t in terms[1:]:
         acc = f"({acc} + {t})"

@@ -33,8 +33,13 @@ def small_centers(centers: DataFrame, limit: int) -> list[tuple[int, list[float]
     return sorted((int(r.center_id), [float(v) for v in r.features]) for r in rows)
 
 
-def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame:
-    """Add ``center_id`` and ``dist`` of each point's nearest center (smaller id on ties)."""
+def nearest_center(points: DataFrame, centers: DataFrame, dim: int,
+                   coord_cols: Sequence[str] | None = None) -> DataFrame:
+    """Add ``center_id`` and ``dist`` of each point's nearest center (smaller id on ties).
+
+    ``coord_cols`` names columns equal to the coordinates of ``features``; inlined
+    distances then read them directly, which keeps the generated code small.
+    """
     inline = small_centers(centers, LITERAL_CENTERS)
     if inline is not None:
         if not inline:
@@ -43,7 +48,8 @@ def nearest_center(points: DataFrame, centers: DataFrame, dim: int) -> DataFrame
         # Plain doubles inside one generated projection: the distances once each, their
         # minimum, and the first center (in id order) at that minimum.
         names = [f"_d{i}" for i in range(len(inline))]
-        dists = points.selectExpr("*", *[f"{literal_distance_sql('features', xs, dim)} AS {n}"
+        source = list(coord_cols) if coord_cols else "features"
+        dists = points.selectExpr("*", *[f"{literal_distance_sql(source, xs, dim)} AS {n}"
                                          for n, (_, xs) in zip(names, inline)])
         least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
         with_min = dists.selectExpr("*", f"{least} AS _m")
@@ -87,10 +93,11 @@ def uncovered_points(points: DataFrame, centers: DataFrame, radius: float, dim:
     return nearest_center(points, centers, dim).where(F.col("dist") > F.lit(float(radius)))
 
 
-def center_weights(points: DataFrame, centers: DataFrame, dim: int, weight: str | None = None) -> DataFrame:
+def center_weights(points: DataFrame, centers: DataFrame, dim: int, weight: str | None = None,
+                   coord_cols: Sequence[str] | None = None) -> DataFrame:
     """Points (or their weight) nearest to each center, zero for centers nearest to none."""
     w = F.col(weight) if weight else F.lit(1)
-    assigned = nearest_center(points, centers, dim).groupBy("center_id").agg(
+    assigned = nearest_center(points, centers, dim, coord_cols).groupBy("center_id").agg(
         F.sum(w).cast("long").alias("weight"))
     return centers.select("center_id").join(assigned, "center_id", "left").select(
         "center_id", F.coalesce("weight", F.lit(0)).cast("long").alias("weight"))

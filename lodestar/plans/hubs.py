@@ -37,7 +37,8 @@ WHERE rn = 1
 
 
 def _nearest(spark, data_dir, extra=()):
-    near = geo.nearest_center(pickup_points(spark, data_dir, extra), hub_centers(spark, data_dir), 2)
+    near = geo.nearest_center(pickup_points(spark, data_dir, extra), hub_centers(spark, data_dir), 2,
+                              coord_cols=("lat", "lon"))
     return near.withColumnRenamed("center_id", "hub_id")
 
 
@@ -119,7 +120,8 @@ UNCOVERED_SQL = f"SELECT point_id, lat, lon, dist FROM ({NEAREST_SQL}) WHERE dis
 
 def hub_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups nearest to each hub, zero for hubs nearest to none."""
-    w = geo.center_weights(pickup_points(spark, data_dir), hub_centers(spark, data_dir), 2)
+    w = geo.center_weights(pickup_points(spark, data_dir), hub_centers(spark, data_dir), 2,
+                           coord_cols=("lat", "lon"))
     return w.select(F.col("center_id").alias("hub_id"), "weight")
 
 
