@@ -98,7 +98,9 @@ def _ff_kernel(by: Sequence[str], m: int, with_weight: bool):
                    radius_before=np.asarray(before, dtype=np.float64),
                    radius_after=np.asarray(after, dtype=np.float64))
         if with_weight:
-            out["weight"] = np.bincount(nearest, minlength=len(picks)).astype(np.int64)[:len(picks)]
+            w = pdf["weight"].to_numpy(dtype=np.float64) if "weight" in pdf.columns else None
+            counts = np.bincount(nearest, weights=w, minlength=len(picks))[:len(picks)]
+            out["weight"] = np.rint(counts).astype(np.int64)
         return pd.DataFrame(out)
     return run
 
@@ -139,7 +141,7 @@ def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
     """
     _check(k)
     by = list(by)
-    cols = by + ["ord", "features"]
+    cols = by + ["ord", "features"] + (["weight"] if with_weight and "weight" in points.columns else [])
     pts = points.select(*cols)
     schema = _ff_schema(pts, by, with_weight)
     small, big = _split_groups(pts, by, kernel_rows)
@@ -159,7 +161,8 @@ def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
         if with_weight:
             centers = df.select(F.col("center_rank").cast("long").alias("center_id"), "features")
             from lodestar.operators.geometry import center_weights
-            w = center_weights(gp, centers, dim).withColumnRenamed("center_id", "_cr")
+            w = center_weights(gp, centers, dim, weight="weight" if "weight" in gp.columns else None) \
+                .withColumnRenamed("center_id", "_cr")
             df = df.join(w, F.col("center_rank") == F.col("_cr")).drop("_cr")
         parts.append(df.select(*schema.fieldNames()))
     if not parts:
@@ -175,7 +178,14 @@ def weighted_coreset(points: DataFrame, k: int, z: int, dim: int, block: str = "
     """Round one of the two-round algorithm: per block, k+z+1 farthest-first picks weighted
     by the block points nearest each. Rows: block, center_rank, ord, features, weight."""
     _check(k, z)
-    cs = farthest_first(points, k + z + 1, dim, by=[block], with_weight=True, kernel_rows=kernel_rows)
+    return coreset_picks(points, k + z + 1, dim, block, kernel_rows)
+
+
+def coreset_picks(points: DataFrame, m: int, dim: int, block: str = "block",
+                  kernel_rows: int = FARTHEST_FIRST_KERNEL_ROWS) -> DataFrame:
+    """Per block, ``m`` farthest-first picks, each weighted by the points nearest it (their
+    ``weight`` if present, else their count)."""
+    cs = farthest_first(points, m, dim, by=[block], with_weight=True, kernel_rows=kernel_rows)
     return cs.select(block, "center_rank", "ord", "features", "weight")
 
 

@@ -14,7 +14,7 @@ from lodestar.functions.ranking import top_k
 from lodestar.operators import geometry as geo
 from lodestar.operators import kcenter as kc
 from lodestar.operators.popularity import keep_condition, popularity_order
-from lodestar.streaming.tables import VersionedTable
+from lodestar.streaming.tables import VersionedTable, complete_versions
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, batch_fn=None, path: str | None = None,
@@ -117,31 +117,44 @@ def hub_load_stream(pickups: DataFrame, hubs: DataFrame, out: str, checkpoint: s
 
 
 def kcenter_coreset_stream(pickups: DataFrame, k: int, z: int, out: str, checkpoint: str,
-                           blocks: int = 4, available_now: bool = True) -> StreamingQuery:
+                           blocks: int = 4, max_rows: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
     """k-center with outliers over a pickup stream from per-batch coresets.
 
     Each micro-batch builds a weighted coreset of its own valid pickups (blocks of
-    point_id mod ``blocks``, k+z+1 picks each) and stores it under ``out/coreset`` as its
-    own part; old points are never read again. The centers are then re-solved with
-    alpha 2 on all stored coreset rows in (batch, block, pick) order and written to
-    ``out/centers`` as the batch's version.
+    point_id mod ``blocks``, k+z+1 picks each); old points are never read again. The
+    batch's summary version is the previous summary plus that coreset, compacted by a
+    weighted farthest-first coreset of itself once it exceeds ``max_rows`` (default
+    8 x blocks x (k+z+1)), so the stored state stays bounded and weights keep summing to the
+    pickups seen. Centers are re-solved with alpha 2 on the summary in arrival order and
+    written to ``out/centers`` as the batch's version.
     """
     spark = pickups.sparkSession
     m = k + z + 1
+    bound = max_rows or 8 * blocks * m
+    summary = VersionedTable(spark, f"{out}/summary", ["seq"])
     centers_table = VersionedTable(spark, f"{out}/centers", ["center_rank"])
 
     def step(df: DataFrame, batch_id: int) -> None:
         pts = geo.with_features(df.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), ["lat", "lon"]) \
             .select(F.col("point_id").alias("ord"), "features",
                     F.pmod(F.col("point_id"), F.lit(blocks)).cast("int").alias("block"))
-        cs = kc.weighted_coreset(pts, k, z, 2).withColumn("batch", F.lit(batch_id).cast("long"))
-        cs.write.mode("overwrite").parquet(f"{out}/coreset/batch={batch_id:010d}")
-        stored = spark.read.parquet(f"{out}/coreset").where(F.col("batch") <= batch_id)
-        keyed = stored.select(((F.col("batch") * blocks + F.col("block")) * (m + 1) + F.col("center_rank"))
-                              .alias("ord"), F.col("ord").alias("point_id"), "features", "weight")
-        sol = kc.kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, 2, alpha=2.0,
-                                  kernel_rows=kc.CORESET_SOLVER_KERNEL_ROWS)
-        out_rows = sol.join(keyed.select("ord", "point_id"), "ord").select(
+        cs = kc.weighted_coreset(pts, k, z, 2).select(
+            (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("block") * (m + 1) + F.col("center_rank"))
+            .alias("seq"), F.col("ord").alias("point_id"), "features", "weight")
+        earlier = [v for v in complete_versions(spark, summary.root) if v < batch_id]
+        merged = cs if not earlier else spark.read.parquet(summary.path(earlier[-1])).unionByName(cs)
+        merged = merged.persist()
+        if merged.count() > bound:
+            compact_in = merged.select(F.col("seq").alias("ord"), "features", "weight", F.lit(0).alias("block"))
+            picks = kc.coreset_picks(compact_in, bound // 2, 2)
+            merged = picks.join(merged.select(F.col("seq").alias("ord"), "point_id"), "ord").select(
+                F.col("ord").alias("seq"), "point_id", "features", "weight")
+        merged.write.mode("overwrite").parquet(summary.path(batch_id))
+        stored = spark.read.parquet(summary.path(batch_id))
+        sol = kc.kcenter_outliers(stored.select(F.col("seq").alias("ord"), "features", "weight"), k, z, 2,
+                                  alpha=2.0, kernel_rows=kc.CORESET_SOLVER_KERNEL_ROWS)
+        out_rows = sol.join(stored.select(F.col("seq").alias("ord"), "point_id"), "ord").select(
             "center_rank", "point_id", F.col("features")[0].alias("lat"), F.col("features")[1].alias("lon"),
             "final_guess", "n_guesses")
         out_rows.write.mode("overwrite").parquet(centers_table.path(batch_id))
