@@ -46,14 +46,15 @@ def nearest_center(points: DataFrame, centers: DataFrame, dim: int,
             return points.withColumn("center_id", F.lit(None).cast("long")) \
                          .withColumn("dist", F.lit(None).cast("double"))
         # Plain doubles inside one generated projection: the distances once each, their
-        # minimum, and the first center (in id order) at that minimum.
+        # minimum, and the first center (in id order) at that minimum, found by position.
         names = [f"_d{i}" for i in range(len(inline))]
         source = list(coord_cols) if coord_cols else "features"
         dists = points.selectExpr("*", *[f"{literal_distance_sql(source, xs, dim)} AS {n}"
                                          for n, (_, xs) in zip(names, inline)])
         least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
         with_min = dists.selectExpr("*", f"{least} AS _m")
-        which = "CASE " + " ".join(f"WHEN {n} = _m THEN {cid}L" for n, (cid, _) in zip(names, inline)) + " END"
+        ids = ", ".join(f"{cid}L" for cid, _ in inline)
+        which = f"element_at(array({ids}), CAST(array_position(array({', '.join(names)}), _m) AS INT))"
         return with_min.selectExpr(*[f"`{c}`" for c in points.columns], f"{which} AS center_id", "_m AS dist")
     n = centers.count()
     packed = centers.agg(F.collect_list(F.struct("center_id", "features")).alias("_cs"))
