@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, mixing, packing, quality, sharding, url_filter
+from lodestar.llm import language_id, mixing, near_vectors, packing, quality, sharding, url_filter
 from lodestar.sources.tables import read_table
 
 #: Host, path and verdict of the rules applied to crawled pages.
@@ -61,3 +61,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = language_id.learn(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.95 or more."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
