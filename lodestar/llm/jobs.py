@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, mixing, near_vectors, packing, quality, sharding, url_filter
+from lodestar.llm import language_id, mixing, near_vectors, ngram_join, packing, quality, sharding, url_filter
 from lodestar.sources.tables import read_table
 
 #: Host, path and verdict of the rules applied to crawled pages.
@@ -66,3 +66,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.95 or more."""
     return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return ngram_join.ngram_join(read_table(spark, data_dir, "documents"))
