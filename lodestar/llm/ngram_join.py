@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
 from lodestar.llm.shingles import mixed, word_shingles
-from lodestar.llm.tables import join_checked, stored
+from lodestar.llm.tables import join_checked, slices, stored
 
 #: The most frequent shingles whose frequency orders the prefixes; the size of a broadcast table.
 FREQUENT = 200_000
@@ -23,8 +23,10 @@ FREQUENT_IN_BATCH = 4
 MOST_MATCHES = 8
 #: Verifying a candidate costs about as much as reading this many prefix entries.
 VERIFY_COST = 50
+#: Characters of text whose shingles a worker holds at once: to count frequent ones, and otherwise.
+COUNTED_CHARS, HELD_CHARS = 16_000_000, 2_000_000
 #: Prefix entries compared in one task, and texts compared with one leader in one group.
-TASK_ENTRIES, GROUP_TEXTS = 1_500_000, 500
+TASK_ENTRIES, GROUP_TEXTS = 1_000_000, 500
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -32,6 +34,12 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([shingles.sum(dtype=np.uint64)]) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parts_of(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start, end in slices(batch["text"], most):
+            yield batch.iloc[start:end]
+
+
 def profile(docs: DataFrame, width: int) -> DataFrame:
     """Two kinds of rows: ``doc_id, n, key`` of each document's set, and counts of frequent shingles.
 
@@ -39,15 +47,17 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
     a batch hold it.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in parts_of(batches, COUNTED_CHARS):
             sets = [word_shingles(text or "", width) for text in batch["text"]]
             keys = [set_key(s) if len(s) else None for s in sets]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets],
                                 "key": pd.array(keys, "Int64"), "of_set": True})
-            different = dict(zip(keys, sets))
-            values, n = np.unique(np.concatenate(list(different.values())), return_counts=True)
-            often = n >= FREQUENT_IN_BATCH
-            yield pd.DataFrame({"doc_id": None, "n": n[often], "key": values[often].view(np.int64), "of_set": False})
+            sets = np.concatenate(list(dict(zip(keys, sets)).values()))
+            sets.sort()
+            ahead = FREQUENT_IN_BATCH - 1
+            often = np.unique(sets[ahead:][sets[ahead:] == sets[:-ahead]])
+            n = np.searchsorted(sets, often, "right") - np.searchsorted(sets, often)
+            yield pd.DataFrame({"doc_id": None, "n": n, "key": often.view(np.int64), "of_set": False})
 
     return stored(docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, n long, key long, of_set boolean"))
 
@@ -82,7 +92,7 @@ def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: in
     fields = ["shingle", "key", "n", "matches"]
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in parts_of(batches, HELD_CHARS):
             parts, seen = [], set()
             for text in batch["text"]:
                 shingles = word_shingles(text or "", width)
@@ -146,7 +156,7 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, per
     tasks = max(1, n_pairs // 2_000)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in parts_of(batches, HELD_CHARS):
             made = {}
             for key, text in zip(batch["key"], batch["text"]):
                 if key not in made:

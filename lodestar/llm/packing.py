@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lodestar.llm.tables import worker_copy
+from lodestar.llm.tables import slices, worker_copy
 
 #: Documents of one randomised group, which one task packs.
 DOCS_PER_GROUP = 4_000
@@ -83,18 +83,6 @@ class WordTokenizer:
         return [b"".join([self.words[word] for word in words]) for words in split]
 
 
-def slices(texts: list[str], most: int = 500_000) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of the texts with about ``most`` characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each length: longest first, each into the first bin with room.
 
@@ -140,7 +128,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
         encode = worker_copy(tokenizer, WordTokenizer).encode
         for batch in batches:
             ids, group, texts = (batch.column(i).to_pylist() for i in range(3))
-            for a, b in slices(texts):
+            for a, b in slices(texts, 500_000):
                 rows = []
                 for doc_id, g, raw in zip(ids[a:b], group[a:b], encode(texts[a:b])):
                     raw += end

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 from pyspark import Broadcast
@@ -36,6 +36,18 @@ def worker_copy(parameters: Broadcast, build: Callable[..., T]) -> T:
     return kept["built"]
 
 
+def slices(texts: Sequence[str | None], most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of the texts with about ``most`` characters each, to bound a task's memory."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "") + 1
+        if size >= most:
+            yield start, i + 1
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
