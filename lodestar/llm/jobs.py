@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, mixing, near_vectors, ngram_join, packing, quality, sharding, url_filter
+from lodestar.llm import language_id, line_dedup, mixing, near_vectors, ngram_join, packing, quality, sharding, url_filter
 from lodestar.sources.tables import read_table
 
 #: Host, path and verdict of the rules applied to crawled pages.
@@ -71,3 +71,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return ngram_join.ngram_join(read_table(spark, data_dir, "documents"))
+
+
+def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat another line of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
+from lodestar.llm.overlap import ROLE, verified
 from lodestar.llm.shingles import mixed, word_shingles
 from lodestar.llm.tables import join_checked, slices, stored
 
@@ -24,9 +26,9 @@ MOST_MATCHES = 8
 #: Verifying a candidate costs about as much as reading this many prefix entries.
 VERIFY_COST = 50
 #: Characters of text whose shingles a worker holds at once: to count frequent ones, and otherwise.
-COUNTED_CHARS, HELD_CHARS = 16_000_000, 2_000_000
-#: Prefix entries compared in one task, and texts compared with one leader in one group.
-TASK_ENTRIES, GROUP_TEXTS = 1_000_000, 500
+COUNTED_CHARS, HELD_CHARS = 8_000_000, 2_000_000
+#: Prefix entries compared in one task.
+TASK_ENTRIES = 500_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -86,10 +88,10 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, perce
 def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: int, tasks: int) -> DataFrame:
     """Prefix entries whose shingle stands in two or more different sets' prefixes.
 
-    Returns ``shingle, key, n, matches`` and the same of the shingle's ``leader``, the set with the
-    least key. Entries travel as packed arrays, one per range of shingles.
+    Returns ``shingle, key, n, matches, position`` (in the set's order) and the same of the shingle's
+    ``leader``, the set with the least key. Entries travel as packed arrays, one per range of shingles.
     """
-    fields = ["shingle", "key", "n", "matches"]
+    fields, kinds = ["shingle", "key", "n", "matches", "position"], ["<i8", "<i8", "<i4", "<i1", "<i4"]
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in parts_of(batches, HELD_CHARS):
@@ -100,20 +102,20 @@ def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: in
                     seen.add(key)
                     first, m = prefix(shingles, *frequent.value, percent)
                     rest = np.tile(np.array([key, len(shingles), m]), (len(first), 1))
-                    parts.append(np.column_stack([first.view(np.int64), rest]))
+                    parts.append(np.column_stack([first.view(np.int64), rest, np.arange(1, len(first) + 1)]))
             if parts:
                 entries = np.concatenate(parts)
                 task = (entries[:, 0].view(np.uint64) % np.uint64(tasks)).astype(np.int64)
                 entries = entries[np.argsort(task, kind="stable")]
                 bounds = np.r_[0, np.cumsum(np.bincount(task, minlength=tasks))]
                 yield pd.DataFrame([(t, *(np.ascontiguousarray(entries[a:b, i]).astype(kind).tobytes()
-                                          for i, kind in enumerate(("<i8", "<i8", "<i4", "<i1"))))
+                                          for i, kind in enumerate(kinds)))
                                     for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
                                    columns=["task", *fields])
 
     def match(table: pa.Table) -> pa.Table:
-        shingle, key, n, matches = (np.frombuffer(b"".join(table[f].to_pylist()), kind)
-                                    for f, kind in zip(fields, ("<i8", "<i8", "<i4", "<i1")))
+        shingle, key, n, matches, position = (
+            np.frombuffer(b"".join(table[f].to_pylist()), kind) for f, kind in zip(fields, kinds))
         order = np.lexsort((key, shingle))
         same = (np.diff(shingle[order]) == 0) & (np.diff(key[order]) == 0)
         order = order[np.r_[True, ~same]]
@@ -122,65 +124,47 @@ def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: in
         leader = np.repeat(order[start], size)
         many = np.repeat(size > 1, size)
         order, leader = order[many], leader[many]
-        return pa.table({"shingle": shingle[order], "key": key[order], "n": n[order].astype(np.int64),
-                         "matches": matches[order].astype(np.int32), "leader": key[leader],
-                         "leader_n": n[leader].astype(np.int64), "leader_matches": matches[leader].astype(np.int32)})
+        return pa.table({"shingle": shingle[order], "key": key[order], "n": n[order],
+                         "matches": matches[order].astype(np.int32), "position": position[order],
+                         "leader": key[leader], "leader_n": n[leader],
+                         "leader_matches": matches[leader].astype(np.int32), "leader_position": position[leader]})
 
     packed = docs.select("text").mapInPandas(
-        emit, "task int, shingle binary, key binary, n binary, matches binary")
+        emit, "task int, " + ", ".join(f"{f} binary" for f in fields))
     return stored(packed.groupBy("task").applyInArrow(
-        match, "shingle long, key long, n long, matches int, leader long, leader_n long, leader_matches int"))
+        match, "shingle long, key long, n int, matches int, position int, "
+               "leader long, leader_n int, leader_matches int, leader_position int"))
 
 
 def candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a, b`` that share as many prefix shingles as the shorter prefix asks for."""
-    sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return (pairs.where(sizes).groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a_matches", "b_matches")).alias("asked"))
-            .where("shared >= asked").select("a", "b"))
+    """Distinct pairs ``a, b`` that may overlap enough, by the prefix shingles they share.
 
-
-def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of set keys whose sets really overlap by ``percent`` of their union.
-
-    Each ``a`` is compared with its partners in groups of bounded size, to which the one text of
-    ``a`` is sent as often as there are groups. ``sets`` gives a document for each key.
+    They must share as many as the shorter prefix asks for, and what is shared up to the last of them,
+    with all that follows it in the shorter rest, must be enough for the similarity.
     """
-    pairs = stored(pairs)
-    n_pairs = pairs.count()
-    groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("parts"))
-    dealt = pairs.join(groups, "a").withColumn("part", F.pmod(F.col("b"), F.col("parts")).cast("int"))
-    roles = dealt.select(F.col("b").alias("key"), "a", "part").union(
-        dealt.select(F.col("a").alias("key"), "a", "part").distinct())
+    most = F.col("shared") + F.least(F.col("a_n") - F.col("a_last"), F.col("b_n") - F.col("b_last"))
+    return (pairs.where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+            .groupBy("a", "b", "a_n", "b_n")
+            .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a_matches", "b_matches")).alias("asked"),
+                 F.max("a_position").alias("a_last"), F.max("b_position").alias("b_last"))
+            .where((F.col("shared") >= F.col("asked"))
+                   & ((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))))
+            .select("a", "b"))
+
+
+def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame) -> DataFrame:
+    """The shingles of each role's set, from the text of the document that ``sets`` names for its key."""
     placed = stored(roles.join(sets, "key").select("doc_id", "key", "a", "part"))
-    tasks = max(1, n_pairs // 2_000)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in parts_of(batches, HELD_CHARS):
-            made = {}
-            for key, text in zip(batch["key"], batch["text"]):
-                if key not in made:
-                    made[key] = word_shingles(text, width)
+            made = [word_shingles(text or "", width) for text in batch["text"]]
             # A repeated id may stand for other texts as well.
-            right = [set_key(made[k]) == k if len(made[k]) else False for k in batch["key"]]
-            yield batch.assign(shingles=[made[k].tobytes() for k in batch["key"]]).drop(columns="text")[right]
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = {k: np.frombuffer(s, np.uint64) for k, s in zip(group["key"], group["shingles"])}
-        links = []
-        for a, b in set(zip(group["a"], group["key"])):
-            if a != b and a in sets:
-                x, y = sets[a], sets[b]
-                both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    links.append((a, b))
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            right = [len(x) > 0 and set_key(x) == k for k, x in zip(batch["key"], made)]
+            yield batch.assign(shingles=[x.tobytes() for x in made]).drop(columns="text")[right]
 
     texts = join_checked(docs.select("doc_id", "text"), placed, ["doc_id"], "inner")
-    built = texts.select("key", "a", "part", "text").mapInPandas(
-        build, "key long, a long, part int, shingles binary")
-    return stored(built.withColumn("task", F.pmod(F.xxhash64("a", "part"), F.lit(tasks)))
-                  .groupBy("task").applyInPandas(compare, "a long, b long"))
+    return texts.select("key", "a", "part", "text").mapInPandas(build, ROLE)
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -209,20 +193,22 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     tasks = max(1, total * (100 - percent) // 100 // TASK_ENTRIES)
     shared = shared_entries(docs, frequent, width, percent, int(tasks))
 
+    texts_of = partial(sets_of, docs, sets, width)
+    sides = ["n", "matches", "position"]
     led = shared.where("key <> leader").select(
-        F.col("leader").alias("a"), F.col("key").alias("b"), F.col("leader_n").alias("a_n"),
-        F.col("n").alias("b_n"), F.col("leader_matches").alias("a_matches"), F.col("matches").alias("b_matches"))
-    links = verified(docs, sets, candidates(led, percent), width, percent)
+        F.col("leader").alias("a"), F.col("key").alias("b"),
+        *[F.col(f"leader_{c}").alias(f"a_{c}") for c in sides], *[F.col(c).alias(f"b_{c}") for c in sides])
+    links = verified(candidates(led, percent), texts_of, percent)
 
     joined = stored(components(links).withColumnRenamed("node", "key"))
-    entries = join_checked(shared.select("shingle", "key", "n", "matches"), joined, ["key"], "left").withColumn(
+    entries = join_checked(shared.select("shingle", "key", *sides), joined, ["key"], "left").withColumn(
         "component", F.coalesce("component", "key"))
     split = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = stored(entries.join(split.where("low < high").select("shingle"), "shingle"))
-    a, b = (unsettled.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "n", "matches", "component")])
+    a, b = (unsettled.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)])
             for side in "ab")
     crossing = a.join(b, "shingle").where("a_component < b_component").withColumnsRenamed({"a_key": "a", "b_key": "b"})
-    more = verified(docs, sets, candidates(crossing, percent), width, percent)
+    more = verified(candidates(crossing, percent), texts_of, percent)
 
     found = components(links.union(more)).withColumnRenamed("node", "key")
     named = rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
