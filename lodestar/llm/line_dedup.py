@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.overlap import ROLE, verified
+from lodestar.llm.overlap import ROLE, packed, verified
 from lodestar.llm.shingles import mixed, powers
 from lodestar.llm.tables import SPACE, join_checked, slices, stored
 
@@ -105,8 +105,8 @@ def shared_bands(texts: DataFrame, n_lines: int, width: int, bands: int, rows: i
         many = np.repeat(size > 1, size)
         return pa.table({"band": band[many], "key": key[many], "leader": np.repeat(key[start], size)[many]})
 
-    packed = texts.mapInPandas(emit, "task int, band binary, key binary")
-    return stored(packed.groupBy("task").applyInArrow(match, "band long, key long, leader long"))
+    ranges = texts.mapInPandas(emit, "task int, band binary, key binary")
+    return stored(ranges.groupBy("task").applyInArrow(match, "band long, key long, leader long"))
 
 
 def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> DataFrame:
@@ -115,10 +115,10 @@ def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> Da
     texts = docs.select(F.lower(text).alias("text"), line_keys(text).alias("lines"))
     shared = shared_bands(texts, n_lines, width, BANDS, ROWS)
 
-    def sets_of(roles: DataFrame) -> DataFrame:
+    def sets_of(roles: DataFrame, size: int) -> DataFrame:
         def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                sets = [np.unique(shingle_hashes(code_points(x.ljust(width, "\n")), width)).tobytes()
+                sets = [packed(np.unique(shingle_hashes(code_points(x.ljust(width, "\n")), width)), size)
                         for x in batch["line"]]
                 yield batch.assign(shingles=sets).drop(columns="line")
 

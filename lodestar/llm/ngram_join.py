@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.overlap import ROLE, verified
+from lodestar.llm.overlap import ROLE, packed, verified
 from lodestar.llm.shingles import mixed, word_shingles
 from lodestar.llm.tables import join_checked, slices, stored
 
@@ -129,9 +129,9 @@ def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: in
                          "leader": key[leader], "leader_n": n[leader],
                          "leader_matches": matches[leader].astype(np.int32), "leader_position": position[leader]})
 
-    packed = docs.select("text").mapInPandas(
+    ranges = docs.select("text").mapInPandas(
         emit, "task int, " + ", ".join(f"{f} binary" for f in fields))
-    return stored(packed.groupBy("task").applyInArrow(
+    return stored(ranges.groupBy("task").applyInArrow(
         match, "shingle long, key long, n int, matches int, position int, "
                "leader long, leader_n int, leader_matches int, leader_position int"))
 
@@ -152,16 +152,18 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame) -> DataFrame:
+def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame, size: int) -> DataFrame:
     """The shingles of each role's set, from the text of the document that ``sets`` names for its key."""
     placed = stored(roles.join(sets, "key").select("doc_id", "key", "a", "part"))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in parts_of(batches, HELD_CHARS):
-            made = [word_shingles(text or "", width) for text in batch["text"]]
+            made = {text: word_shingles(text or "", width) for text in set(batch["text"])}
             # A repeated id may stand for other texts as well.
-            right = [len(x) > 0 and set_key(x) == k for k, x in zip(batch["key"], made)]
-            yield batch.assign(shingles=[x.tobytes() for x in made]).drop(columns="text")[right]
+            keys = {text: set_key(x) if len(x) else None for text, x in made.items()}
+            right = [keys[text] == key for text, key in zip(batch["text"], batch["key"])]
+            sets = [packed(made[text], size) for text in batch["text"]]
+            yield batch.assign(shingles=sets).drop(columns="text")[right]
 
     texts = join_checked(docs.select("doc_id", "text"), placed, ["doc_id"], "inner")
     return texts.select("key", "a", "part", "text").mapInPandas(build, ROLE)
@@ -208,7 +210,8 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     a, b = (unsettled.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)])
             for side in "ab")
     crossing = a.join(b, "shingle").where("a_component < b_component").withColumnsRenamed({"a_key": "a", "b_key": "b"})
-    more = verified(candidates(crossing, percent), texts_of, percent)
+    likely = verified(candidates(crossing, percent), texts_of, percent, size=2)
+    more = verified(likely, texts_of, percent)
 
     found = components(links.union(more)).withColumnRenamed("node", "key")
     named = rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.tables import stored
 
-#: A set (sorted 64-bit hashes) sent to the group ``a, part`` in which it is compared with that of ``a``.
+#: A set (sorted unsigned hashes) sent to the group ``a, part`` in which it is compared with that of ``a``.
 ROLE = "key long, a long, part int, shingles binary"
 #: Sets compared with one leader in one group, and pairs verified by one task.
 GROUP_SETS, TASK_PAIRS = 500, 2_000
 
 
-def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def packed(hashes: np.ndarray, size: int) -> bytes:
+    """The leading ``size`` bytes of sorted 64-bit hashes, in order."""
+    return (hashes >> np.uint64(64 - 8 * size)).astype(f"u{size}").tobytes()
+
+
+def verified(pairs: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], percent: int,
+             size: int = 8) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose sets overlap by ``percent`` of their union or more.
 
-    ``sets_of`` adds the sets to rows of ``key, a, part``. Each ``a`` is compared with its partners in
+    ``sets_of`` adds the sets, as hashes of ``size`` bytes, to rows of ``key, a, part``. Hashes of 2
+    bytes make false matches but miss none: they cheaply rule out most of many doubtful pairs. Each ``a`` is compared with its partners in
     groups of bounded size, to each of which its own set is sent once.
     """
     pairs = stored(pairs)
@@ -31,7 +38,7 @@ def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
         dealt.select(F.col("a").alias("key"), "a", "part").distinct())
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = {k: np.frombuffer(s, np.uint64) for k, s in zip(group["key"], group["shingles"])}
+        sets = {k: np.frombuffer(s, f"u{size}") for k, s in zip(group["key"], group["shingles"])}
         links = []
         for a, b in set(zip(group["a"], group["key"])):
             if a != b and a in sets:
@@ -41,5 +48,5 @@ def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
                     links.append((a, b))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return stored(sets_of(roles).withColumn("task", F.pmod(F.xxhash64("a", "part"), F.lit(tasks)))
+    return stored(sets_of(roles, size).withColumn("task", F.pmod(F.xxhash64("a", "part"), F.lit(tasks)))
                   .groupBy("task").applyInPandas(compare, "a long, b long"))
