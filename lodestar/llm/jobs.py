@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, line_dedup, mixing, near_vectors, ngram_join, packing, quality, sharding, url_filter
+from lodestar.llm import language_id, line_dedup, mixing, near_vectors, ngram_join, packing, quality, repeated_spans, sharding, url_filter
 from lodestar.sources.tables import read_table
 
 #: Host, path and verdict of the rules applied to crawled pages.
@@ -77,3 +77,10 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat another line of the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def repeats_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    found = repeated_spans.cut_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
