@@ -43,7 +43,7 @@ class Document:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
     def least_places(self) -> np.ndarray:
-        at = np.arange(max(0, self.n - GRAM))
+        at = np.arange(max(0, self.n - GRAM + 1))
         if not len(at):
             return at
         grams = self.hashes(at, at + GRAM) >> np.uint64(32)
