@@ -62,14 +62,24 @@ class Document:
         # Segments, runs and windows are told apart, as one string may be all three.
         return mixed(self.hashes(self.starts, self.run_ends) + np.uint64(1))
 
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each window, its first whole segment, and whether it has one.
+
+        Only segments count that lie in the window together with the bytes that decide their cuts, so
+        that every copy of the window has the same ones.
+        """
+        at = np.arange(self.n - self.length + 1)
+        first = np.searchsorted(self.cuts - REACH, at)
+        ends = np.r_[self.cuts[1:] + REACH + GRAM, self.n + self.length, self.n + self.length]
+        return first, ends[first] <= at + self.length
+
     def windows(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which window starts surely repeat, and which are still open, given repeated hashes."""
         count = self.n - self.length + 1
         segment = np.searchsorted(self.cuts, np.arange(count), "right") - 1
         repeats = contained(self.runs(), known)[segment]
         unique = np.flatnonzero(~contained(self.segments(), known))
-        # A copy of the window holds the same cuts only if it also holds the bytes that decide them. The
-        # window is open unless the first unique segment after its start ends inside it, so counted.
+        # A window is open unless a unique segment lies in it together with what decides its cuts.
         following = np.searchsorted(self.cuts[unique] - REACH, np.arange(count))
         ends = np.r_[self.cuts[unique + 1] + REACH + GRAM, self.n + self.length + 1][following]
         return repeats, ~repeats & (ends > np.arange(count) + self.length)
@@ -103,6 +113,14 @@ def repeated(ranges: pd.DataFrame) -> pd.DataFrame:
                          "hashes": [np.unique(x[contained(x, twice)]).tobytes() for x in parts]})
 
 
+def requested(ranges: pd.DataFrame) -> pd.DataFrame:
+    """The hashes of a range that some group looks for, for each group that holds them."""
+    parts = [(group, np.frombuffer(x, np.uint64)) for group, x in zip(ranges["group"], ranges["hashes"])]
+    wanted = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for group, x in parts if group < 0)]))
+    found = [(group, x[contained(x, wanted)].tobytes()) for group, x in parts if group >= 0]
+    return pd.DataFrame(found, columns=["group", "hashes"])
+
+
 def known_hashes(answers: pd.DataFrame) -> np.ndarray:
     return np.sort(np.frombuffer(b"".join(answers["hashes"]), np.uint64))
 
@@ -131,10 +149,26 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def strings(part: pd.DataFrame) -> pd.DataFrame:
         return by_range(part["group"].iloc[0], (h for d in long_enough(part) for h in (d.segments(), d.runs())), ranges)
 
-    def open_windows(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        known = known_hashes(answers)
-        return by_range(part["group"].iloc[0] if len(part) else 0,
-                        (d.window_hashes(np.flatnonzero(d.windows(known)[1])) for d in long_enough(part)), ranges)
+    def anchors(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        known, held, wanted = known_hashes(answers), [], []
+        for document in long_enough(part):
+            segments = document.segments()
+            held.append(np.unique(segments[contained(segments, known)]))
+            first, has = document.anchors()
+            wanted.append(segments[np.unique(first[has & document.windows(known)[1]])])
+        group = part["group"].iloc[0] if len(part) else 0
+        # What a group looks for goes under a negative number.
+        return pd.concat([by_range(group, held, ranges), by_range(-1 - group, wanted, ranges)])
+
+    def doubtful(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        known, wanted = (known_hashes(answers[answers["step"] == i]) for i in (1, 2))
+        hashes = []
+        for document in long_enough(part):
+            repeats, unsure = document.windows(known)
+            first, has = document.anchors()
+            asked = np.r_[contained(document.segments(), wanted), False, False][first]
+            hashes.append(document.window_hashes(np.flatnonzero(unsure | (repeats & (asked | ~has)))))
+        return by_range(part["group"].iloc[0] if len(part) else 0, hashes, ranges)
 
     def cut(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         first, second = (known_hashes(answers[answers["step"] == i]) for i in (1, 2))
@@ -156,8 +190,12 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     answer = "group int, hashes binary"
     first = rows.applyInPandas(strings, hashes).groupBy("range").applyInPandas(repeated, answer)
-    second = rows.cogroup(first.groupBy("group")).applyInPandas(open_windows, hashes).groupBy(
-        "range").applyInPandas(repeated, answer)
-    answers = first.withColumn("step", F.lit(1)).union(second.withColumn("step", F.lit(2)))
+    # An open window may equal one that surely repeats; those with the same first segment are hashed too.
+    wanted = rows.cogroup(first.groupBy("group")).applyInPandas(anchors, hashes).groupBy(
+        "range").applyInPandas(requested, answer)
+    known = first.withColumn("step", F.lit(1))
+    second = rows.cogroup(known.union(wanted.withColumn("step", F.lit(2))).groupBy("group")).applyInPandas(
+        doubtful, hashes).groupBy("range").applyInPandas(repeated, answer)
+    answers = known.union(second.withColumn("step", F.lit(2)))
     return rows.cogroup(answers.groupBy("group")).applyInPandas(
         cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
