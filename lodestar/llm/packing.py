@@ -61,10 +61,6 @@ class WordTokenizer:
             self.parts.update((part, self.encode_whole(part)) for part in parts)
 
     def learn(self, words: list[bytes]) -> None:
-        if len(self.words) > self.KEPT:
-            self.words.clear()
-        if len(self.parts) > self.KEPT:
-            self.parts.clear()
         plain = [w.decode() for w in words]
         normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
         if len(normal) != len(words) or any(s in text for text in (" ".join(plain),) for s in self.special):
@@ -77,6 +73,10 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.words) > self.KEPT:
+            self.words.clear()
+        if len(self.parts) > self.KEPT:
+            self.parts.clear()
         split = [text.encode().split() for text in texts]
         if new := list({word for words in split for word in words if word not in self.words}):
             self.learn(new)
