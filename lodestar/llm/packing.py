@@ -31,8 +31,8 @@ class WordTokenizer:
     its pre-tokenization with a split by a pattern.
     """
 
-    #: Words and parts kept in memory by each Python worker (about 100 MB).
-    KEPT = 400_000
+    #: Words and parts kept in memory by each Python worker (about 200 MB).
+    KEPT = 800_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -128,7 +128,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
         encode = worker_copy(tokenizer, WordTokenizer).encode
         for batch in batches:
             ids, group, texts = (batch.column(i).to_pylist() for i in range(3))
-            for a, b in slices(texts, 500_000):
+            for a, b in slices(texts, 1_000_000):
                 rows = []
                 for doc_id, g, raw in zip(ids[a:b], group[a:b], encode(texts[a:b])):
                     raw += end
