@@ -71,7 +71,7 @@ def signatures(text: str, width: int, size: int) -> np.ndarray:
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     """One number per line and band, different from band to band."""
-    bands = signature.reshape(len(signature), -1, rows)
+    bands = signature.reshape(len(signature), signature.shape[1] // rows, rows)
     return mixed((bands * powers(rows)).sum(axis=2, dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64))
 
 
