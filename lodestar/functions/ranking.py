@@ -54,7 +54,7 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in ascending ``order_cols`` (a unique key) to every row.
+    """Add a 1-based position (long) in ascending ``order_cols`` (a unique key) to every row.
 
     Rows are range-partitioned and sorted within partitions; each partition's offset is the
     row count of the partitions before it. The numbered table is checkpointed so both uses
@@ -75,5 +75,5 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     numbered = ordered.join(F.broadcast(offsets.select("_pid", "_m0", "_off")), "_pid")
-    return numbered.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("int")) \
+    return numbered.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long")) \
         .drop("_pid", "_mid", "_m0", "_off")

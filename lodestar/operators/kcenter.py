@@ -53,7 +53,7 @@ def group_sizes(points: DataFrame, by: Sequence[str]) -> list[tuple[tuple, int]]
 def _group_filter(by: Sequence[str], key: tuple):
     cond = F.lit(True)
     for c, v in zip(by, key):
-        cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        cond = cond & F.col(c).eqNullSafe(F.lit(v))
     return cond
 
 

@@ -97,7 +97,7 @@ def popularity_listing(lines: DataFrame, s: str, positive_only: bool = False,
     direct = product_popularity_direct(
         product_customer_pairs(lines, s, positive_only, product, customer), product)
     both = pop.join(direct, product)
-    listed = with_position(both, [product])
+    listed = with_position(both, [product]).withColumn("position", F.col("position").cast("int"))
     return listed.select("position", product, "popularity", "popularity_direct")
 
 
@@ -111,7 +111,7 @@ def popularity_report(lines: DataFrame, s: str, h: int, product: str = "stock_co
     if h > 0:
         listed = top_products(pop, h, product).withColumnRenamed("rank", "position")
     else:
-        listed = with_position(pop, [product])
+        listed = with_position(pop, [product]).withColumn("position", F.col("position").cast("int"))
     # The counts are one row.
     out = listed.crossJoin(F.broadcast(counts))
     return out.select(F.lit(s).alias("s"), F.lit(h).cast("int").alias("h"), "rows", "pairs",

@@ -19,7 +19,7 @@ from lodestar.operators import kcenter as kc
 from lodestar.plans.hubs import hub_centers, pickup_points
 from lodestar.session import checkpoint_dir
 from lodestar.sources import text
-from lodestar.sources.tables import read_table
+from lodestar.sources.tables import content_digest, read_table
 
 
 def _pickups(spark, data_dir, extra: Sequence[str] = ()) -> DataFrame:
@@ -293,13 +293,13 @@ def coreset_kcenter_job(spark: SparkSession, data_dir: str, k: int = 10, z: int
     """Read 7-D point files, two-round k-center with outliers, objective over all points.
 
     The coreset is stored under ``work_dir`` (default: a folder in the checkpoint dir named
-    for the input and parameters); a restarted job reuses it.
+    for the input and parameters); a restarted job reuses it if the points are the same.
     """
     lines = read_table(spark, data_dir, "point_text").where(F.col("file_name").startswith(prefix))
     pts = text.read_points(lines).select(F.col("point_id").alias("ord"), "features") \
         .withColumn("block", F.pmod(F.col("ord"), F.lit(blocks)).cast("int"))
     path = work_dir or _job_path(spark, "coreset_kcenter_job", data_dir, prefix, k, z, blocks)
-    _, sol = two_round(pts, k, z, 7, path=f"{path}/coreset")
+    _, sol = two_round(pts, k, z, 7, path=f"{path}/coreset-{content_digest(pts)}")
     centers = sol.agg(F.sort_array(F.collect_list(F.struct("center_rank", "ord"))).alias("cs")).select(
         F.transform("cs", lambda c: c["ord"]).alias("centers"))
     rep = _summary(sol, _objective(pts, sol, z, 7), {"k": (k, "int"), "z": (z, "int"), "blocks": (blocks, "int")})

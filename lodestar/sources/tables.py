@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,3 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def valid_pickups(pickups: DataFrame) -> DataFrame:
     """Pickups with both coordinates present; the only rows that are points."""
     return pickups.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def content_digest(df: DataFrame) -> str:
+    """A short name for the rows of ``df`` in any order; it changes when rows are added, lost or edited.
+
+    Stored results that carry it are only reused for the data they were computed from.
+    """
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    found = df.agg(F.count(F.lit(1)), F.sum(row), F.sum(row * F.pmod(row, F.lit(1009)))).first()
+    return hashlib.sha256(repr(tuple(found)).encode()).hexdigest()[:16]

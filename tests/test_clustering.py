@@ -207,3 +207,12 @@ def test_hot_tiles_split_gives_same_picks(spark, monkeypatch):
     a = kc.kcenter_outliers(df, 3, 4, 2).orderBy("center_rank").collect()
     b = kc.kcenter_outliers(df, 3, 4, 2, kernel_rows=0).orderBy("center_rank").collect()
     assert [(r.ord, r.final_guess, r.n_guesses) for r in a] == [(r.ord, r.final_guess, r.n_guesses) for r in b]
+
+
+def test_null_group_stays_beside_an_oversized_one(spark):
+    rows = [(i, [float(i), 0.0], "big") for i in range(12)] + [(20 + i, [float(i), 1.0], g)
+                                                               for g in ("small", None) for i in range(3)]
+    points = spark.createDataFrame(rows, "ord long, features array<double>, part string")
+    for bound in (5, 100):
+        found = kc.farthest_first(points, 2, 2, by=["part"], kernel_rows=bound)
+        assert {r.part for r in found.select("part").distinct().collect()} == {"big", "small", None}
