@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
-from lodestar.llm.overlap import ROLE, packed, verified
+from lodestar.llm.overlap import verified
 from lodestar.llm.shingles import mixed, powers
 from lodestar.llm.tables import SPACE, join_checked, slices, stored
 
@@ -115,21 +116,18 @@ def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> Da
     texts = docs.select(F.lower(text).alias("text"), line_keys(text).alias("lines"))
     shared = shared_bands(texts, n_lines, width, BANDS, ROWS)
 
-    def sets_of(roles: DataFrame, size: int) -> DataFrame:
-        def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                sets = [packed(np.unique(shingle_hashes(code_points(x.ljust(width, "\n")), width)), size)
-                        for x in batch["line"]]
-                yield batch.assign(shingles=sets).drop(columns="line")
-
+    def lines_of(roles: DataFrame, size: int) -> DataFrame:
         lines = texts.select(F.explode(F.arrays_zip(F.split("text", "\n").alias("line"), "lines")).alias("x"))
-        wanted = join_checked(lines.select(F.col("x.line").alias("line"), F.col("x.lines").alias("key")),
+        wanted = join_checked(lines.select(F.col("x.line").cast("binary").alias("line"), F.col("x.lines").alias("key")),
                               stored(roles), ["key"], "inner")
-        once = wanted.groupBy("key", "a", "part").agg(F.first("line").alias("line"))
-        return once.mapInPandas(build, ROLE)
+        return wanted.groupBy("key", "a", "part").agg(F.first("line").alias("shingles"))
+
+    def shingles(line: bytes) -> np.ndarray:
+        return np.unique(shingle_hashes(code_points(line.decode().ljust(width, "\n")), width))
 
+    exact = partial(verified, sets_of=lines_of, percent=percent, unpack=shingles)
     led = shared.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    links = verified(led, sets_of, percent)
+    links = exact(led)
     joined = stored(components(links).withColumnRenamed("node", "key"))
     entries = join_checked(shared.select("band", "key"), joined, ["key"], "left").withColumn(
         "component", F.coalesce("component", "key"))
@@ -138,7 +136,7 @@ def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> Da
     a = unsettled.select("band", F.col("key").alias("a"), F.col("component").alias("low"))
     b = unsettled.select("band", F.col("key").alias("b"), F.col("component").alias("high"))
     crossing = a.join(b, "band").where("low < high").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verified(crossing.distinct().join(led, ["a", "b"], "left_anti"), sets_of, percent)
+    more = exact(crossing.distinct().join(led, ["a", "b"], "left_anti"))
     return components(links.union(more)).withColumnRenamed("node", "key")
 
 

@@ -23,11 +23,12 @@ def packed(hashes: np.ndarray, size: int) -> bytes:
 
 
 def verified(pairs: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], percent: int,
-             size: int = 8) -> DataFrame:
+             size: int = 8, unpack: Callable[[bytes], np.ndarray] | None = None) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose sets overlap by ``percent`` of their union or more.
 
     ``sets_of`` adds the sets, as hashes of ``size`` bytes, to rows of ``key, a, part``. Hashes of 2
-    bytes make false matches but miss none: they cheaply rule out most of many doubtful pairs. Each ``a`` is compared with its partners in
+    bytes make false matches but miss none: they cheaply rule out most of many doubtful pairs. With
+    ``unpack``, sets travel in another form and are made where they are compared. Each ``a`` is compared with its partners in
     groups of bounded size, to each of which its own set is sent once.
     """
     pairs = stored(pairs)
@@ -38,7 +39,8 @@ def verified(pairs: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], p
         dealt.select(F.col("a").alias("key"), "a", "part").distinct())
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = {k: np.frombuffer(s, f"u{size}") for k, s in zip(group["key"], group["shingles"])}
+        packed_sets = dict(zip(group["key"], group["shingles"]))
+        sets = {k: unpack(s) if unpack else np.frombuffer(s, f"u{size}") for k, s in packed_sets.items()}
         links = []
         for a, b in set(zip(group["a"], group["key"])):
             if a != b and a in sets:
