@@ -144,5 +144,6 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents to keep, with their columns unchanged."""
-    kept = judge_documents(docs.select(F.struct("*").alias("doc"), "text")).where("kept")
-    return kept.select("doc.*")
+    # Stored before it is filtered: a filter pushed down would compute the counts again for every use.
+    judged = stored(judge_documents(docs.select(F.struct("*").alias("doc"), "text")).select("doc", "kept"))
+    return judged.where("kept").select("doc.*")
