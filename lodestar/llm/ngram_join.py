@@ -27,6 +27,8 @@ MOST_MATCHES = 8
 VERIFY_COST = 50
 #: Characters of text whose shingles a worker holds at once: to count frequent ones, and otherwise.
 COUNTED_CHARS, HELD_CHARS = 8_000_000, 2_000_000
+#: Pairs whose sets, of some ten kilobytes each, a worker holds at once.
+HELD_PAIRS = 200
 #: Prefix entries compared in one task.
 TASK_ENTRIES = 500_000
 
@@ -200,7 +202,8 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     led = shared.where("key <> leader").select(
         F.col("leader").alias("a"), F.col("key").alias("b"),
         *[F.col(f"leader_{c}").alias(f"a_{c}") for c in sides], *[F.col(c).alias(f"b_{c}") for c in sides])
-    links = verified(candidates(led, percent), texts_of, percent)
+    exact = partial(verified, sets_of=texts_of, percent=percent, task_pairs=HELD_PAIRS)
+    links = exact(candidates(led, percent))
 
     joined = stored(components(links).withColumnRenamed("node", "key"))
     entries = join_checked(shared.select("shingle", "key", *sides), joined, ["key"], "left").withColumn(
@@ -210,8 +213,8 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     a, b = (unsettled.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)])
             for side in "ab")
     crossing = a.join(b, "shingle").where("a_component < b_component").withColumnsRenamed({"a_key": "a", "b_key": "b"})
-    likely = verified(candidates(crossing, percent), texts_of, percent, size=2)
-    more = verified(likely, texts_of, percent)
+    likely = exact(candidates(crossing, percent), size=2)
+    more = exact(likely)
 
     found = components(links.union(more)).withColumnRenamed("node", "key")
     named = rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))

@@ -13,8 +13,8 @@ from lodestar.llm.tables import stored
 
 #: A set (sorted unsigned hashes) sent to the group ``a, part`` in which it is compared with that of ``a``.
 ROLE = "key long, a long, part int, shingles binary"
-#: Sets compared with one leader in one group, and pairs verified by one task.
-GROUP_SETS, TASK_PAIRS = 500, 2_000
+#: Sets compared with one leader in one group, and pairs of short texts verified at once.
+GROUP_SETS, TASK_PAIRS = 100, 2_000
 
 
 def packed(hashes: np.ndarray, size: int) -> bytes:
@@ -23,16 +23,18 @@ def packed(hashes: np.ndarray, size: int) -> bytes:
 
 
 def verified(pairs: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], percent: int,
-             size: int = 8, unpack: Callable[[bytes], np.ndarray] | None = None) -> DataFrame:
+             size: int = 8, unpack: Callable[[bytes], np.ndarray] | None = None,
+             task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose sets overlap by ``percent`` of their union or more.
 
     ``sets_of`` adds the sets, as hashes of ``size`` bytes, to rows of ``key, a, part``. Hashes of 2
     bytes make false matches but miss none: they cheaply rule out most of many doubtful pairs. With
-    ``unpack``, sets travel in another form and are made where they are compared. Each ``a`` is compared with its partners in
-    groups of bounded size, to each of which its own set is sent once.
+    ``unpack``, sets travel in another form and are made where they are compared. Each ``a`` is compared
+    with its partners in groups of bounded size, to each of which its own set is sent once. About
+    ``task_pairs`` pairs are held in memory together: take fewer the larger the sets are.
     """
     pairs = stored(pairs)
-    tasks = max(1, pairs.count() // TASK_PAIRS)
+    tasks = max(1, pairs.count() // task_pairs)
     groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / GROUP_SETS).alias("parts"))
     dealt = pairs.join(groups, "a").withColumn("part", F.pmod(F.col("b"), F.col("parts")).cast("int"))
     roles = dealt.select(F.col("b").alias("key"), "a", "part").union(
