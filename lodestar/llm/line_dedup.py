@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
 from lodestar.llm.overlap import verified
-from lodestar.llm.shingles import mixed, powers
-from lodestar.llm.tables import SPACE, join_checked, slices, stored
+from lodestar.llm.shingles import MULTIPLIER, mixed, powers
+from lodestar.llm.tables import SPACE, join_checked, runs, slices, stored
 
 #: Characters of a shingle. Unrelated lines of one language share few runs of this length.
 WIDTH = 10
 #: Bands of rows each: lines of Jaccard similarity 0.75 share a band with probability 0.995.
 BANDS, ROWS = 14, 4
-#: Characters whose signatures a worker builds at once.
-HELD_CHARS = 1_000_000
+#: Characters whose lines a worker holds at once, and whose signatures it builds at once: arrays of
+#: the latter fit a processor's cache.
+HELD_CHARS, SIGNED_CHARS = 1_000_000, 250_000
 #: Band entries compared in one task.
 TASK_ENTRIES = 1_000_000
 
@@ -32,13 +33,19 @@ def line_keys(text: Column) -> Column:
                        lambda line: F.when(line.rlike(f"[^{SPACE}]"), F.xxhash64(line)).otherwise(0))
 
 
+def windows(points: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial of each run of ``width`` code points, each made of the two halves of its run."""
+    if width == 1:
+        return points
+    half = width // 2
+    parts = windows(points, half)
+    whole = parts[:-half] + parts[half:] * powers(half)[-1]
+    return whole if width % 2 == 0 else whole[:-1] + points[width - 1:] * powers(width - 1)[-1]
+
+
 def shingle_hashes(points: np.ndarray, width: int) -> np.ndarray:
     """Hashes of all runs of ``width`` code points."""
-    weights = powers(width)
-    total = points[:len(points) - width + 1] * weights[0]
-    for i in range(1, width):
-        total += points[i:len(points) - width + 1 + i] * weights[i]
-    return mixed(total)
+    return mixed(windows(points, width) * MULTIPLIER)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -86,13 +93,14 @@ def shared_bands(texts: DataFrame, n_lines: int, width: int, bands: int, rows: i
                 part = batch.iloc[start:end]
                 keys, at = np.unique(np.concatenate(part["lines"].to_numpy()), return_index=True)
                 keys, at = keys[keys != 0], at[keys != 0]
-                band = band_keys(signatures("\n".join(part["text"]), width, bands * rows)[at], rows).ravel()
+                signed = [signatures("\n".join(part["text"].iloc[a:b]), width, bands * rows)
+                          for a, b in slices(part["text"], SIGNED_CHARS)]
+                band = band_keys(np.concatenate(signed)[at], rows).ravel()
                 key = np.repeat(keys, bands)
                 task = (band % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
-                bounds = np.r_[0, np.cumsum(np.bincount(task, minlength=tasks))]
                 yield pd.DataFrame([(t, band[order[a:b]].tobytes(), key[order[a:b]].tobytes())
-                                    for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
+                                    for t, a, b in runs(task[order])],
                                    columns=["task", "band", "key"])
 
     def match(table: pa.Table) -> pa.Table:

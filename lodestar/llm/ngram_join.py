@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.components import components
 from lodestar.llm.overlap import ROLE, packed, verified
 from lodestar.llm.shingles import mixed, word_shingles
-from lodestar.llm.tables import join_checked, slices, stored
+from lodestar.llm.tables import join_checked, runs, slices, stored
 
 #: The most frequent shingles whose frequency orders the prefixes; the size of a broadcast table.
 FREQUENT = 200_000
@@ -108,11 +108,11 @@ def shared_entries(docs: DataFrame, frequent: Broadcast, width: int, percent: in
             if parts:
                 entries = np.concatenate(parts)
                 task = (entries[:, 0].view(np.uint64) % np.uint64(tasks)).astype(np.int64)
-                entries = entries[np.argsort(task, kind="stable")]
-                bounds = np.r_[0, np.cumsum(np.bincount(task, minlength=tasks))]
+                order = np.argsort(task, kind="stable")
+                entries = entries[order]
                 yield pd.DataFrame([(t, *(np.ascontiguousarray(entries[a:b, i]).astype(kind).tobytes()
                                           for i, kind in enumerate(kinds)))
-                                    for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
+                                    for t, a, b in runs(task[order])],
                                    columns=["task", *fields])
 
     def match(table: pa.Table) -> pa.Table:

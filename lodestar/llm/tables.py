@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ def slices(texts: Sequence[str | None], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def runs(ordered: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each different value of a sorted array with the start and end of its run."""
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+    yield from zip(ordered[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ordered)])
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
