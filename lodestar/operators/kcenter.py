@@ -15,17 +15,21 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.distance import coords, euclidean, euclidean_to_literal
 from lodestar.operators import kernels
 from lodestar.operators.geometry import cell_side, max_abs_coordinate
+from lodestar.session import checkpoint_dir
 
 # Largest group (rows) handed to one in-memory task; farthest-first needs O(n d) memory,
 # the solver O(n^2).
-FARTHEST_FIRST_KERNEL_ROWS = 2_000_000
+FARTHEST_FIRST_KERNEL_ROWS = 100_000
+# Picks of larger groups between two checkpoints of their points' nearest distances.
+PICKS_PER_CHECKPOINT = 16
 SOLVER_KERNEL_ROWS = 4_000
 # Coresets are bounded by blocks x (k+z+1) rows whatever the input size.
 CORESET_SOLVER_KERNEL_ROWS = 16_000
@@ -105,30 +109,64 @@ def _ff_kernel(by: Sequence[str], m: int, with_weight: bool):
     return run
 
 
-def _ff_distributed(points: DataFrame, m: int, dim: int) -> list[tuple]:
-    """Farthest-first over one whole group by passes: (ord, coords, radius_before) per pick.
+def _nearest_pick(batch: pa.RecordBatch, recent: dict[int, list], dim: int) -> tuple[np.ndarray, ...]:
+    """Group, coordinates, distance to the nearest pick and its rank, for the points of a batch.
 
-    Each pass takes the point farthest from the picks so far (inlined as constants), the
-    smallest ``ord`` on ties. Returns the picks and the radius after the last one.
+    The columns ``least`` and ``nearest`` know the earlier picks; ``recent`` holds each group's later ones.
     """
-    pts = points.select("ord", "features").persist()
-    first = pts.orderBy("ord").limit(1).collect()
-    if not first:
-        pts.unpersist()
-        return [], 0.0
-    picks = [(int(first[0].ord), [float(v) for v in first[0].features], None)]
-    final = 0.0
+    group, least, nearest = (batch[c].to_numpy(zero_copy_only=False).copy() for c in ("_group", "least", "nearest"))
+    X = batch["features"].flatten().to_numpy().reshape(-1, dim)
+    for g in np.unique(group):
+        at = np.flatnonzero(group == g)
+        for rank, center in recent.get(int(g), ()):
+            d = kernels.dist_to(X[at], center)
+            closer = d < least[at]
+            least[at[closer]], nearest[at[closer]] = d[closer], rank
+    return group, X, least, nearest
+
+
+def _ff_passes(points: DataFrame, m: int, dim: int) -> tuple[dict[int, list], dict[int, float], DataFrame]:
+    """Farthest-first over all groups (``_group``) at once, one pass over the points per pick.
+
+    Returns each group's picks as (ord, coords, radius before), its radius after the last one, and the
+    points with their nearest pick. Every point keeps the distance to its nearest pick, so that a pass
+    compares it with no more than ``PICKS_PER_CHECKPOINT`` recent ones.
+    """
+    checkpoint_dir(points.sparkSession)
+    state = points.select("*", F.lit(math.inf).alias("least"), F.lit(0).alias("nearest")).checkpoint()
+    recent: dict[int, list] = {}
+
+    def farthest(batches):
+        for batch in batches:
+            group, _, least, _ = _nearest_pick(batch, recent, dim)
+            order = np.lexsort((batch["ord"].to_numpy(), -least, group))
+            best = order[np.r_[True, np.diff(group[order]) != 0][:len(order)]]
+            rows = batch.take(pa.array(best))
+            yield pa.record_batch({"_group": rows["_group"], "least": least[best], "ord": rows["ord"],
+                                   "features": rows["features"]})
+
+    def updated(batches):
+        for batch in batches:
+            _, _, least, nearest = _nearest_pick(batch, recent, dim)
+            new = {"least": pa.array(least), "nearest": pa.array(nearest)}
+            yield pa.record_batch({c: new.get(c, batch[c]) for c in batch.schema.names})
+
+    first = state.groupBy("_group").agg(F.min(F.struct("ord", "features")).alias("p")).collect()
+    picks = {r["_group"]: [(r.p.ord, list(r.p.features), None)] for r in first}
+    recent.update({g: [(1, found[0][1])] for g, found in picks.items()})
     while True:
-        dists = [euclidean_to_literal("features", p[1], dim) for p in picks]
-        mind = F.least(*dists) if len(dists) > 1 else dists[0]
-        best = pts.select(F.struct(mind.alias("d"), (-F.col("ord")).alias("no"), F.col("features").alias("f"))
-                          .alias("s")).agg(F.max("s").alias("b")).first().b
-        final = float(best.d)
-        if len(picks) >= m or not best.d > 0:
-            break
-        picks.append((-int(best.no), [float(v) for v in best.f], float(best.d)))
-    pts.unpersist()
-    return picks, final
+        best = state.mapInArrow(farthest, "_group int, least double, ord long, features array<double>").groupBy(
+            "_group").agg(F.min(F.struct(-F.col("least"), "ord", "least", "features")).alias("p")).collect()
+        radius = {r["_group"]: r.p.least for r in best}
+        more = [r for r in best if r.p.least > 0 and len(picks[r["_group"]]) < m]
+        if not more:
+            return picks, radius, state.mapInArrow(updated, state.schema)
+        for g, p in more:
+            picks[g].append((p.ord, list(p.features), p.least))
+            recent.setdefault(g, []).append((len(picks[g]), list(p.features)))
+        if max(map(len, recent.values())) >= PICKS_PER_CHECKPOINT:
+            state = state.mapInArrow(updated, state.schema).checkpoint()
+            recent.clear()
 
 
 def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
@@ -144,33 +182,31 @@ def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
     cols = by + ["ord", "features"] + (["weight"] if with_weight and "weight" in points.columns else [])
     pts = points.select(*cols)
     schema = _ff_schema(pts, by, with_weight)
-    small, big = _split_groups(pts, by, kernel_rows)
-    parts = []
-    if small is not None:
-        if by:
-            parts.append(small.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema))
-        else:
-            parts.append(small.groupBy(F.lit(0).alias("_g")).applyInPandas(_ff_kernel([], k, with_weight), schema))
     spark = points.sparkSession
-    for key in big:
-        gp = pts.where(_group_filter(by, key)) if by else pts
-        picks, final = _ff_distributed(gp, k, dim)
-        after = [p[2] for p in picks[1:]] + [final]
-        rows = [tuple(key) + (i + 1, o, f, b, a) for i, ((o, f, b), a) in enumerate(zip(picks, after))]
-        df = spark.createDataFrame(rows, T.StructType([f for f in schema.fields if f.name != "weight"]))
-        if with_weight:
-            centers = df.select(F.col("center_rank").cast("long").alias("center_id"), "features")
-            from lodestar.operators.geometry import center_weights
-            w = center_weights(gp, centers, dim, weight="weight" if "weight" in gp.columns else None) \
-                .withColumnRenamed("center_id", "_cr")
-            df = df.join(w, F.col("center_rank") == F.col("_cr")).drop("_cr")
-        parts.append(df.select(*schema.fieldNames()))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    big = [key for key, n in group_sizes(pts, by) if n > kernel_rows]
+    if not big:
+        return pts.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema)
+    numbers = F.broadcast(spark.createDataFrame(
+        [(i, *key) for i, key in enumerate(big)],
+        T.StructType([T.StructField("_group", T.IntegerType())] + [T.StructField(f"_{c}", pts.schema[c].dataType) for c in by])))
+    same = F.lit(True)
+    for c in by:
+        same = same & pts[c].eqNullSafe(numbers[f"_{c}"])
+    weight = F.col("weight") if "weight" in pts.columns else F.lit(1)
+    picks, radius, state = _ff_passes(
+        pts.join(numbers, same).select("_group", "ord", "features", weight.cast("long").alias("weight")), k, dim)
+    weights = {(r["_group"], r.nearest): r.w for r in state.groupBy("_group", "nearest").agg(
+        F.sum("weight").alias("w")).collect()} if with_weight else {}
+    rows = []
+    for g, found in picks.items():
+        after = [p[2] for p in found[1:]] + [radius[g]]
+        rows += [(*big[g], i, o, f, before, r, *([weights.get((g, i), 0)] if with_weight else []))
+                 for i, ((o, f, before), r) in enumerate(zip(found, after), 1)]
+    solved = spark.createDataFrame(rows, schema)
+    if not by:
+        return solved
+    small = pts.join(numbers, same, "left_anti")
+    return solved.unionByName(small.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema))
 
 
 def weighted_coreset(points: DataFrame, k: int, z: int, dim: int, block: str = "block",

@@ -216,3 +216,24 @@ def test_null_group_stays_beside_an_oversized_one(spark):
     for bound in (5, 100):
         found = kc.farthest_first(points, 2, 2, by=["part"], kernel_rows=bound)
         assert {r.part for r in found.select("part").distinct().collect()} == {"big", "small", None}
+
+
+@pytest.mark.parametrize("per_checkpoint", [2, 50])
+def test_large_blocks_are_solved_together(spark, monkeypatch, per_checkpoint):
+    monkeypatch.setattr(kc, "PICKS_PER_CHECKPOINT", per_checkpoint)
+    rng = np.random.default_rng(5)
+    spots = np.round(rng.normal(size=(300, 3)) * 3, 0) / 2
+    # One block is null, one has few different points, one is small enough for a single task.
+    blocks = [None if i % 3 == 0 else i % 3 if i < 280 else 7 for i in range(300)]
+    rows = [(i, [float(x) for x in (spots[i % 9] if blocks[i] == 2 else spots[i])], blocks[i], 1 + i % 4)
+            for i in range(300)]
+    points = spark.createDataFrame(rows, "ord long, features array<double>, block int, weight long").repartition(5)
+    few, many = ({(r.block, r.center_rank): (r.ord, r.features, r.radius_before, r.radius_after, r.weight)
+                  for r in kc.farthest_first(points, 12, 3, by=["block"], with_weight=True, kernel_rows=n).collect()}
+                 for n in (20, 1000))
+    assert few == many
+    for block in set(blocks):
+        own = [r for r in rows if r[2] == block]
+        picks = [own[i][0] for i in _brute_farthest([r[1] for r in own], 12)]
+        assert [few[block, i + 1][0] for i in range(len(picks))] == picks
+        assert sum(v[4] for k, v in few.items() if k[0] == block) == sum(r[3] for r in own)
