@@ -234,19 +234,19 @@ def _min_pair_half(sample: DataFrame, dim: int) -> float:
     return 0.0 if row.d is None else float(row.d) / 2
 
 
-def initial_radii(points: DataFrame, m: int, dim: int) -> tuple[int, float, float]:
-    """(points taken, half the smallest distance among the first ``m`` points by ``ord``,
-    the same over the first ``m`` distinct positions). Only ``m`` rows leave the scan."""
+def starting_radius(points: DataFrame, m: int, dim: int) -> tuple[int, float]:
+    """How many points were taken, ``m`` at most, and half the smallest distance among these first by ``ord``."""
     first = points.select("ord", "features").orderBy("ord").limit(m).persist()
-    taken = first.count()
-    r0 = _min_pair_half(first, dim)
+    taken, radius = first.count(), _min_pair_half(first, dim)
     first.unpersist()
+    return taken, radius
+
+
+def fallback_radius(points: DataFrame, m: int, dim: int) -> float:
+    """Half the smallest distance among the first ``m`` different positions."""
     positions = points.groupBy(F.transform("features", lambda v: v + F.lit(0.0)).alias("features")) \
         .agg(F.min("ord").alias("ord"))
-    distinct = positions.orderBy("ord").limit(m).persist()
-    rd = _min_pair_half(distinct, dim)
-    distinct.unpersist()
-    return int(taken), r0, rd
+    return starting_radius(positions, m, dim)[1]
 
 
 # ---------------------------------------------------------------- greedy solver
@@ -652,7 +652,7 @@ SOLVER_FIELDS = [T.StructField("center_rank", T.IntegerType()), T.StructField("o
 def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: int):
     """Radius doubling over one whole group with distributed guesses."""
     m = k + int(z) + 1
-    _, r0, rd = initial_radii(points, m, dim)
+    _, r0 = starting_radius(points, m, dim)
     pos, n = _persist_sized(collapse_weighted(points))
     total = pos.agg(F.sum("weight")).first()[0] or 0
     scale = max_abs_coordinate(pos, dim, min(dim, 2))
@@ -664,7 +664,7 @@ def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: i
                                              dim, scale, total, z=z, n=n)
             if left <= z:
                 return r0, r, guesses, picks
-            r = rd if r == 0 else r * 2
+            r = fallback_radius(pos, m, dim) if r == 0 else r * 2
             if r == 0:
                 raise ValueError("no radius covers the points")
             guesses += 1
@@ -724,6 +724,19 @@ def kcenter_outliers(points: DataFrame, k: int, z: float, dim: int, alpha: float
     return out
 
 
+def solve_coreset(coreset: DataFrame, k: int, z: int, dim: int, alpha: float = 2.0) -> DataFrame:
+    """Round two: the weighted solver on the coreset in (block, pick) order.
+
+    Rows as ``kcenter_outliers`` with ``ord`` mapped back to the input's order key.
+    """
+    m = k + z + 1
+    keyed = coreset.select((F.col("block").cast("long") * (m + 1) + F.col("center_rank")).alias("ord"),
+                           F.col("ord").alias("src"), "features", "weight")
+    sol = kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha,
+                           kernel_rows=CORESET_SOLVER_KERNEL_ROWS)
+    return sol.join(keyed.select("ord", "src"), "ord").withColumn("ord", F.col("src")).drop("src")
+
+
 def kcenter_outliers_coreset(points: DataFrame, k: int, z: int, dim: int, block: str = "block",
                              alpha: float = 2.0) -> DataFrame:
     """Two-round k-center with outliers: the weighted coreset of every block, then the
@@ -732,10 +745,6 @@ def kcenter_outliers_coreset(points: DataFrame, k: int, z: int, dim: int, block:
     Rows as ``kcenter_outliers``, with ``ord`` the input's order key of each center.
     """
     _check(k, z, alpha)
-    m = k + z + 1
-    cs = weighted_coreset(points, k, z, dim, block=block)
-    keyed = cs.select((F.col(block).cast("long") * (m + 1) + F.col("center_rank")).alias("ord"),
-                      F.col("ord").alias("src"), "features", "weight")
-    sol = kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha,
-                           kernel_rows=CORESET_SOLVER_KERNEL_ROWS)
-    return sol.join(keyed.select("ord", "src"), "ord").withColumn("ord", F.col("src")).drop("src")
+    checkpoint_dir(points.sparkSession)
+    coreset = weighted_coreset(points, k, z, dim, block=block).withColumnRenamed(block, "block")
+    return solve_coreset(coreset.checkpoint(), k, z, dim, alpha)

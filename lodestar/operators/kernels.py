@@ -78,11 +78,6 @@ def first_distinct(X: np.ndarray, m: int) -> np.ndarray:
     return np.asarray(keep, dtype=np.int64)
 
 
-def initial_radii(X: np.ndarray, m: int) -> tuple[int, float, float]:
-    taken = min(m, X.shape[0])
-    return taken, min_pair_half(X[:taken]), min_pair_half(X[first_distinct(X, m)])
-
-
 def ball_matrix(X: np.ndarray, radius: float, chunk: int = 1024) -> np.ndarray:
     """Boolean (n, n) matrix of ``dist <= radius``, built in row chunks (n^2 bytes)."""
     n = X.shape[0]

@@ -91,23 +91,10 @@ def stored_coreset(points: DataFrame, k: int, z: int, dim: int, path: str | None
     return kc.weighted_coreset(points, k, z, dim).checkpoint(eager=True)
 
 
-def solve_coreset(coreset: DataFrame, k: int, z: int, dim: int, alpha: float = 2.0) -> DataFrame:
-    """Round two: the weighted solver on the coreset in (block, pick) order.
-
-    Rows as ``kcenter.kcenter_outliers`` with ``ord`` mapped back to the input's order key.
-    """
-    m = k + z + 1
-    keyed = coreset.select((F.col("block").cast("long") * (m + 1) + F.col("center_rank")).alias("ord"),
-                           F.col("ord").alias("src"), "features", "weight")
-    sol = kc.kcenter_outliers(keyed.select("ord", "features", "weight"), k, z, dim, alpha=alpha,
-                              kernel_rows=kc.CORESET_SOLVER_KERNEL_ROWS)
-    return sol.join(keyed.select("ord", "src"), "ord").withColumn("ord", F.col("src")).drop("src")
-
-
 def two_round(points: DataFrame, k: int, z: int, dim: int, path: str | None = None):
     """(coreset, solution) of the two-round algorithm on ``points`` with a ``block`` column."""
     cs = stored_coreset(points, k, z, dim, path)
-    return cs, solve_coreset(cs, k, z, dim).persist()
+    return cs, kc.solve_coreset(cs, k, z, dim).persist()
 
 
 def kcenter_outliers_coreset(spark: SparkSession, data_dir: str, k: int = 10, z: int = 200,
@@ -133,19 +120,23 @@ def coreset_report(spark: SparkSession, data_dir: str, k: int = 10, z: int = 200
     return rep.select("n", "k", "z", "blocks", "initial_guess", "final_guess", "n_guesses", "objective")
 
 
-def detector_points(spark: SparkSession, data_dir: str, blocks: int) -> DataFrame:
-    """Valid 7-feature detector events, block = (rank of event_id among them) mod L."""
+def detector_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid 7-feature detector events with their position by event_id, from 0; stored once."""
     ev = read_table(spark, data_dir, "detector_events")
     valid = ev.where(text.vector_reason(F.col("features"), 7).isNull()).select(
         F.col("event_id").alias("ord"), "features")
-    ranked = with_position(valid, ["ord"], "_rank")
-    return ranked.withColumn("block", F.pmod(F.col("_rank") - 1, F.lit(blocks)).cast("int")).drop("_rank")
+    checkpoint_dir(spark)
+    return with_position(valid, ["ord"], "position").withColumn("position", F.col("position") - 1).checkpoint()
+
+
+def _in_blocks(events: DataFrame, blocks: int) -> DataFrame:
+    return events.select("ord", "features", F.pmod("position", F.lit(blocks)).cast("int").alias("block"))
 
 
 def detector_coreset_report(spark: SparkSession, data_dir: str, k: int = 10, z: int = 150,
                             blocks: int = 16) -> DataFrame:
     """The large-input run: two-round k-center on valid detector events."""
-    pts = detector_points(spark, data_dir, blocks).persist()
+    pts = _in_blocks(detector_points(spark, data_dir), blocks)
     _, sol = two_round(pts, k, z, 7)
     rep = _summary(sol, _objective(pts, sol, z, 7), {"blocks": (blocks, "int")})
     return rep.select("n", "blocks", "initial_guess", "final_guess", "n_guesses", "objective")
@@ -154,9 +145,10 @@ def detector_coreset_report(spark: SparkSession, data_dir: str, k: int = 10, z:
 def coreset_block_sweep(spark: SparkSession, data_dir: str, k: int = 10, z: int = 150,
                         block_counts: Sequence[int] = (2, 4, 8, 16)) -> DataFrame:
     """The two-round run on detector events for several block counts."""
+    events = detector_points(spark, data_dir)
     out = None
     for L in block_counts:
-        pts = detector_points(spark, data_dir, L)
+        pts = _in_blocks(events, L)
         cs, sol = two_round(pts, k, z, 7)
         rows = cs.agg(F.count(F.lit(1)).cast("long").alias("coreset_rows"))
         rep = _summary(sol, _objective(pts, sol, z, 7), {"blocks": (L, "int")}).crossJoin(rows)

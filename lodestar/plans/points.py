@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import geometry as geo
-from lodestar.operators.kcenter import initial_radii
+from lodestar.operators.kcenter import fallback_radius, starting_radius
 from lodestar.plans.hubs import pickup_points
 from lodestar.sources import text
 from lodestar.sources.tables import read_table
@@ -70,7 +70,8 @@ WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY lat + 0.0, lon + 0.0
 def initial_radius(spark: SparkSession, data_dir: str, k: int = 10, z: int = 20) -> DataFrame:
     """The solver's starting radius over the first k+z+1 pickups, and its distinct-position fallback."""
     p = pickup_points(spark, data_dir).select(F.col("point_id").alias("ord"), "features")
-    m, r0, rd = initial_radii(p, k + z + 1, 2)
+    m, r0 = starting_radius(p, k + z + 1, 2)
+    rd = fallback_radius(p, k + z + 1, 2)
     return spark.createDataFrame([(m, r0, rd)], "m bigint, initial_radius double, distinct_radius double")
 
 

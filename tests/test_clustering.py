@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import geometry as geo
 from lodestar.operators import kcenter as kc
+from lodestar.plans import clustering
+from tests.conftest import sf_dir
 
 
 def _clusters(anchors, strays):
@@ -56,8 +58,7 @@ def test_coreset_fixture(spark, kernel_rows):
     cs = kc.weighted_coreset(pts, 3, 2, 2, kernel_rows=kernel_rows).orderBy("center_rank").collect()
     assert [r.ord for r in cs] == [1, 16, 15, 6, 10, 14]
     assert [r.weight for r in cs] == [4, 1, 1, 4, 4, 2]
-    from lodestar.plans.clustering import solve_coreset
-    sol = solve_coreset(spark.createDataFrame(cs), 3, 2, 2).orderBy("center_rank").collect()
+    sol = kc.solve_coreset(spark.createDataFrame(cs), 3, 2, 2).orderBy("center_rank").collect()
     assert [r.ord for r in sol] == [1, 6, 10]
     assert sol[0].initial_guess == pytest.approx(math.sqrt(2.44) / 2, abs=1e-9)
     assert sol[0].n_guesses == 1
@@ -237,3 +238,33 @@ def test_large_blocks_are_solved_together(spark, monkeypatch, per_checkpoint):
         picks = [own[i][0] for i in _brute_farthest([r[1] for r in own], 12)]
         assert [few[block, i + 1][0] for i in range(len(picks))] == picks
         assert sum(v[4] for k, v in few.items() if k[0] == block) == sum(r[3] for r in own)
+
+
+def test_detector_reports_equal_brute_force(spark):
+    data = sf_dir("sf0.001")
+    k, z = 4, 6
+    rows = spark.read.parquet(f"{data}/detector_events.parquet").orderBy("event_id").collect()
+    events = [r.features for r in rows if r.features is not None and len(r.features) == 7
+              and all(v is not None and math.isfinite(v) for v in r.features)]
+    found = {r.blocks: r for r in clustering.coreset_block_sweep(spark, data, k, z, (2, 5)).collect()}
+    for blocks in (2, 5):
+        coreset, weights = [], []
+        for b in range(blocks):
+            own = events[b::blocks]
+            picks = [own[i] for i in _brute_farthest(own, k + z + 1)]
+            near = [min(range(len(picks)), key=lambda p: (math.dist(x, picks[p]), p)) for x in own]
+            coreset += picks
+            weights += [near.count(p) for p in range(len(picks))]
+        first = coreset[:k + z + 1]
+        radius, guesses = min(math.dist(a, b) for i, a in enumerate(first) for b in first[:i]) / 2, 1
+        while True:
+            centers, left = _brute_cover(coreset, weights, k, 5 * radius, 11 * radius)
+            if left <= z:
+                break
+            radius, guesses = 2 * radius, guesses + 1
+        dists = sorted(min(math.dist(x, coreset[c]) for c in centers) for x in events)
+        row = found[blocks]
+        assert (row.coreset_rows, row.n_guesses) == (len(coreset), guesses)
+        assert row.final_guess == pytest.approx(radius) and row.objective == pytest.approx(dists[-z - 1])
+    report = clustering.detector_coreset_report(spark, data, k, z, 5).first()
+    assert (report.n, report.objective) == (len(events), found[5].objective)
