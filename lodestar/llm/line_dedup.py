@@ -16,8 +16,9 @@ from lodestar.llm.overlap import verified
 from lodestar.llm.shingles import MULTIPLIER, mixed, powers
 from lodestar.llm.tables import SPACE, join_checked, runs, slices, stored
 
-#: Characters of a shingle. Unrelated lines of one language share few runs of this length.
-WIDTH = 10
+#: Characters of a shingle. A changed word alters its own length and four shingles more, so that a line of
+#: some 80 characters stays similar.
+WIDTH = 5
 #: Bands of rows each: lines of Jaccard similarity 0.75 share a band with probability 0.995.
 BANDS, ROWS = 14, 4
 #: Characters whose lines a worker holds at once, and whose signatures it builds at once: arrays of

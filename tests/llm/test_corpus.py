@@ -97,6 +97,14 @@ def test_lines_keep_the_first_of_each_group(spark):
     assert [r.n_removed for r in found] == [0, 1, 1, 0, 0]
 
 
+def test_lines_with_one_word_replaced_are_removed(spark):
+    lines = ["the committee will publish its final report on the new harbour before the end of march",
+             "visitors can reach the old observatory by bus from the central station every twenty minutes in summer"]
+    rows = [(1, "\n".join(lines)), (2, lines[0].replace("harbour", "airport")), (3, lines[1].replace("central", "western"))]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [0, 1, 1]
+
+
 def test_near_vectors_equal_brute_force(spark):
     random_ = np.random.default_rng(0)
     base = random_.standard_normal((40, 16))
