@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.distance import coords, euclidean, euclidean_to_literal
+from lodestar.llm.tables import stored
 from lodestar.operators import kernels
 from lodestar.operators.geometry import cell_side, max_abs_coordinate
 from lodestar.session import checkpoint_dir
@@ -389,11 +390,20 @@ class _TileRound:
     grouped table is persisted hash-partitioned by group. A pick is one grouped Arrow pass in
     which every group scores its own candidates exactly (with cell bounds pruning) and
     returns its best; the driver keeps the best of at most ``groups`` rows.
+
+    A task holds whole tiles with their halos, so this serves only guesses for which
+    ``fits`` is true; ``_CellRound`` solves the others.
     """
 
     ROWS_PER_GROUP = 100_000
+    # Most points in a tile and the eight around it, which a task may have to hold together.
     HOT_TILE_ROWS = 50_000
 
+    @classmethod
+    def fits(cls, positions: DataFrame, dim: int, score_r: float, scale: float) -> bool:
+        counted = positions.withColumn("weight", F.lit(1))
+        return (cover_bound(counted, 2 * score_r, scale, min(dim, 2), dim).first()["_cub"] or 0) <= cls.HOT_TILE_ROWS
+
     def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float, n: int):
         self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
         self.g = min(dim, 2)
@@ -407,29 +417,11 @@ class _TileRound:
         margin = score_r * (1 + 2.0 ** -20) + abs(scale) * 2.0 ** -40
         home = positions.select("ord", "features", "weight", *[t.alias(f"_t{i}") for i, t in enumerate(tiles)])
         neigh = [(a,) for a in (-1, 0, 1)] if self.g == 1 else [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-        # Tiles holding more than HOT_TILE_ROWS points are split: their candidates are spread
-        # over several virtual tiles by a hash of ord, each with a copy of the tile's points.
-        counts = home.groupBy(*[f"_t{i}" for i in range(self.g)]).count().where(
-            F.col("count") > F.lit(self.HOT_TILE_ROWS)).collect()
-        hot = {tuple(int(r[f"_t{i}"]) for i in range(self.g)): -(-int(r["count"]) // self.HOT_TILE_ROWS)
-               for r in counts}
-
-        def splits_of(tcols):
-            expr = F.lit(1)
-            for key, n_split in hot.items():
-                cond = F.lit(True)
-                for c, v in zip(tcols, key):
-                    cond = cond & (c == F.lit(v))
-                expr = F.when(cond, F.lit(n_split)).otherwise(expr)
-            return expr
 
         def group_ids(off, core_ok):
             tcols = [F.col(f"_t{i}") + F.lit(o) for i, o in enumerate(off)]
-            n_split = splits_of(tcols)
-            own = F.pmod(F.xxhash64(F.col("ord")), n_split)
-            return F.transform(F.sequence(F.lit(0), n_split - 1), lambda salt: F.struct(
-                F.pmod(F.xxhash64(*tcols, salt), F.lit(self.groups)).alias("g"),
-                (~(F.lit(core_ok) & (salt == own))).alias("nc")))
+            return F.array(F.struct(F.pmod(F.xxhash64(*tcols), F.lit(self.groups)).alias("g"),
+                                    F.lit(not core_ok).alias("nc")))
 
         entries = []
         for off in neigh:
@@ -505,6 +497,118 @@ class _TileRound:
         return (int(s_), -no, [float(v) for v in f]), rest, self.cub
 
 
+class _CellRound:
+    """Exact argmax of uncovered weight within the score radius, for dense tables.
+
+    Grid cells of candidates are compared with cells of uncovered points, both as sums. A cell
+    wholly within the radius of another adds its weight, one beyond it is dropped, and pairs in
+    between stay open. Candidate cells that cannot reach the best certain weight are dropped, and
+    the rest is halved in side until the points of open pairs are few enough to be tested one by
+    one, in an equi-join on the cell. No task holds all points of an area.
+
+    Above two dimensions the cells cover the first two coordinates: they only rule pairs out.
+    """
+
+    # Halvings of the first cells' side at most, and point pairs that are tested without another.
+    LEVELS = 12
+    POINT_PAIRS = 100_000_000
+
+    def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float):
+        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
+        self.g = min(dim, 2)
+        self.side = cell_side(score_r / 4, scale)
+        self.levels = 0
+        while self.levels < self.LEVELS and self.side / 2 ** (self.levels + 1) > abs(scale) * 2.0 ** -30:
+            self.levels += 1
+        self.margin = score_r * 2.0 ** -20 + abs(scale) * 2.0 ** -40
+        finest = self.side / 2 ** self.levels
+        self.rows = positions.select("ord", "features", "weight", *[
+            F.floor(c / F.lit(finest)).cast("long").alias(f"_f{i}")
+            for i, c in enumerate(coords(F.col("features"), dim)[:self.g])]).persist()
+        self.cub = cover_bound(positions, cover_r, scale, self.g, dim).first()["_cub"] or 0
+
+    def close(self):
+        self.rows.unpersist()
+
+    def covered(self, centers: list[list[float]]):
+        return _any_within(range(len(centers)), centers, self.cover_r, self.dim)
+
+    def _names(self, side: str) -> list[str]:
+        return [f"_{side}{i}" for i in range(self.g)]
+
+    def _cells(self, side: str, level: int) -> list:
+        """The cells of a level as columns; those of one level nest in those of the level before."""
+        return [F.shiftright(f"_f{i}", self.levels - level).alias(n) for i, n in enumerate(self._names(side))]
+
+    def _classified(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Pairs of cells not ruled out, with ``inside`` where all their points are within the radius."""
+        side = self.side / 2 ** level
+        gaps = [F.abs(F.col(a) - F.col(b)).cast("double") for a, b in zip(self._names("a"), self._names("b"))]
+        least = sum((F.greatest(x - 1, F.lit(0.0)) * F.greatest(x - 1, F.lit(0.0)) for x in gaps), F.lit(0.0))
+        most = sum(((x + 1) * (x + 1) for x in gaps), F.lit(0.0))
+        inside = F.sqrt(most) * side <= self.score_r - self.margin if self.dim == self.g else F.lit(False)
+        return pairs.where(F.sqrt(least) * side <= self.score_r + self.margin).withColumn("inside", inside)
+
+    def _children(self, cells: DataFrame, side: str) -> DataFrame:
+        """Cells with their own place in ``_n..`` columns and that of the cell they halve in its stead."""
+        names = self._names(side)
+        return cells.withColumns({f"_n{n}": F.col(n) for n in names}).withColumns({n: F.shiftright(n, 1) for n in names})
+
+    def _placed(self, cells: DataFrame, *sides: str) -> DataFrame:
+        names = [n for side in sides for n in self._names(side)]
+        return cells.drop(*names).withColumnsRenamed({f"_n{n}": n for n in names})
+
+    def pick(self, centers: list[list[float]]):
+        a, b = self._names("a"), self._names("b")
+        uncovered = self.rows.where(~self.covered(centers))
+        rest = uncovered.agg(F.sum("weight")).first()[0] or 0
+        if rest <= 0:
+            return None, 0, 0
+
+        def candidates(level: int) -> DataFrame:
+            return self.rows.groupBy(*self._cells("a", level)).agg(F.count(F.lit(1)).alias("n_a"))
+
+        def points(level: int) -> DataFrame:
+            return uncovered.groupBy(*self._cells("b", level)).agg(F.sum("weight").alias("w"),
+                                                                   F.count(F.lit(1)).alias("n_b"))
+
+        offsets = F.array(*[F.struct(*[F.lit(o).alias(n) for n, o in zip(b, off)])
+                            for off in _offsets(self.side, self.score_r, self.g)])
+        level = 0
+        cells = candidates(0).select(*a, F.lit(0).cast("long").alias("sure"))
+        pairs = candidates(0).withColumn("_o", F.explode(offsets)).select(
+            *a, "n_a", *[(F.col(x) + F.col(f"_o.{y}")).alias(y) for x, y in zip(a, b)]).join(points(0), b)
+        while True:
+            pairs = stored(self._classified(pairs, level))
+            gained = pairs.groupBy(*a).agg(
+                F.sum(F.when(F.col("inside"), F.col("w"))).alias("more"),
+                F.sum(F.when(~F.col("inside"), F.col("w"))).alias("open"),
+                F.sum(F.when(~F.col("inside"), F.col("n_a").cast("double") * F.col("n_b"))).alias("tests"),
+                F.count_if(~F.col("inside")).alias("n_open"))
+            sums = stored(cells.join(gained, a, "left").select(
+                *a, (F.col("sure") + F.coalesce("more", F.lit(0))).alias("sure"),
+                F.coalesce("open", F.lit(0)).alias("open"), "tests", "n_open"))
+            certain = sums.agg(F.max("sure")).first()[0]
+            best = sums.where(F.col("sure") + F.col("open") >= F.lit(certain)).drop("open")
+            tests, n_open = (x or 0 for x in best.agg(F.sum("tests"), F.sum("n_open")).first())
+            undecided = pairs.where(~F.col("inside")).join(best.select(*a), a).select(*a, *b)
+            # Halving both cells of a pair makes up to 4 ** g pairs of it.
+            if self.dim > self.g or level == self.levels or tests <= max(self.POINT_PAIRS, 4 ** self.g * n_open):
+                break
+            level += 1
+            halves = self._children(candidates(level), "a")
+            cells = self._placed(halves.join(best.select(*a, "sure"), a), "a").select(*a, "sure")
+            pairs = self._placed(undecided.join(halves, a).join(self._children(points(level), "b"), b), "a", "b")
+        tested = self.rows.select("ord", "features", *self._cells("a", level)).join(best.select(*a, "sure"), a)
+        near = tested.select(*a, "ord", F.col("features").alias("_cf")).join(undecided, a).join(
+            uncovered.select("features", "weight", *self._cells("b", level)), b).where(
+            euclidean(F.col("features"), F.col("_cf"), self.dim) <= F.lit(self.score_r))
+        scores = tested.select("ord", "features", F.col("sure").alias("s")).unionAll(
+            near.select("ord", "_cf", "weight")).groupBy("ord").agg(F.sum("s").alias("s"), F.first("features").alias("f"))
+        found = scores.agg(F.max(F.struct("s", (-F.col("ord")).alias("no"), "f")).alias("b")).first().b
+        return (int(found.s), -int(found.no), [float(v) for v in found.f]), rest, self.cub
+
+
 def _cover_distributed(positions: DataFrame, candidates: DataFrame | None, k: int, score_r: float,
                        cover_r: float, dim: int, scale: float, total: float, z: float | None = None,
                        n: int | None = None):
@@ -528,7 +632,10 @@ def _cover_distributed(positions: DataFrame, candidates: DataFrame | None, k: in
             cub = cover_bound(positions, cover_r, scale, min(dim, 2), dim).first()["_cub"] or 0
             if total - k * cub > z:
                 return [], total - k * cub
-        rnd = _TileRound(positions, dim, score_r, cover_r, scale, n or positions.count())
+        if _TileRound.fits(positions, dim, score_r, scale):
+            rnd = _TileRound(positions, dim, score_r, cover_r, scale, n or positions.count())
+        else:
+            rnd = _CellRound(positions, dim, score_r, cover_r, scale)
     else:
         rnd = _CoverRound(positions, candidates, dim, score_r, cover_r, scale)
     picks, centers = [], []

@@ -268,3 +268,22 @@ def test_detector_reports_equal_brute_force(spark):
         assert row.final_guess == pytest.approx(radius) and row.objective == pytest.approx(dists[-z - 1])
     report = clustering.detector_coreset_report(spark, data, k, z, 5).first()
     assert (report.n, report.objective) == (len(events), found[5].objective)
+
+
+@pytest.mark.parametrize("dim", [2, 3])
+def test_dense_tables_are_solved_from_cell_sums(spark, monkeypatch, dim):
+    rng = np.random.default_rng(dim)
+    X = np.r_[rng.normal(0, 0.3, (500, dim)), rng.uniform(-3, 3, (100, dim))]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "ord long, features array<double>")
+    monkeypatch.setattr(kc._TileRound, "HOT_TILE_ROWS", 100)
+    monkeypatch.setattr(kc._TileRound, "__init__", lambda *a: pytest.fail("a task would hold a whole dense tile"))
+    monkeypatch.setattr(kc._CellRound, "POINT_PAIRS", 1_000)
+    near = np.sqrt(((X[:, None] - X[None]) ** 2).sum(axis=2))
+    left, expected = np.ones(len(X), bool), []
+    for _ in range(2):
+        score = ((near <= 0.5) & left).sum(axis=1)
+        pick = int(score.argmax())
+        left &= near[pick] > 1.5
+        expected.append((pick, score[pick], left.sum()))
+    found = kc.greedy_cover(df, 2, 0.5, dim).orderBy("center_rank").collect()
+    assert [(r.ord, r.score, r.uncovered_after) for r in found] == expected
