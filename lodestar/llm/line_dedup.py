@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.components import components
 from lodestar.llm.overlap import verified
 from lodestar.llm.shingles import MULTIPLIER, mixed, powers
-from lodestar.llm.tables import SPACE, join_checked, runs, slices, stored
+from lodestar.llm.tables import SPACE, first_copies, join_checked, runs, slices, stored
 
 #: Characters of a shingle. A changed word alters its own length and four shingles more, so that a line of
 #: some 80 characters stays similar.
@@ -157,8 +157,8 @@ def dedup_lines(docs: DataFrame, percent: int = 75, width: int = WIDTH) -> DataF
     ``doc_id`` and position stays. Candidates share a MinHash band; each is compared with its band's
     leader, then those of different groups that share a band with each other, all exactly.
 
-    Lines without a word stay and count in ``n_lines``. A null text has no lines and stays null. Rows
-    equal in id and text are edited alike. Columns called ``n_lines`` or ``n_removed`` are replaced.
+    Lines without a word stay and count in ``n_lines``. A null text has no lines and stays null. Of
+    rows equal in id and text one keeps its lines. Columns called ``n_lines`` or ``n_removed`` are replaced.
     """
     row = F.xxhash64("doc_id", "text").alias("row")
     rows = stored(docs.where("text is not null").select("doc_id", row, line_keys(F.col("text")).alias("keys")))
@@ -171,8 +171,16 @@ def dedup_lines(docs: DataFrame, percent: int = 75, width: int = WIDTH) -> DataF
     removed = (join_checked(named, stored(firsts), ["component"], "inner").where(place != F.col("first"))
                .groupBy("row").agg(F.collect_set("position").alias("positions")))
     whole = docs.select(F.struct("*").alias("doc"), row)
-    edited = join_checked(whole, stored(removed), ["row"], "left")
+    repeated = stored(rows.groupBy("row").count().where("count > 1").select("row"))
+    again = F.lit(False)
+    if not repeated.isEmpty():
+        copies = first_copies(join_checked(whole, repeated, ["row"], "left_semi"), "row")
+        whole = join_checked(whole, repeated, ["row"], "left_anti").withColumn("is_first", F.lit(True)).unionByName(copies)
+        again = ~F.col("is_first")
     parts = F.split("doc.text", "\n")
+    worded = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.get(parts, i).rlike(f"[^{SPACE}]"))
+    edited = join_checked(whole, stored(removed), ["row"], "left").withColumn(
+        "positions", F.when(again, worded).otherwise(F.col("positions")))
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("positions"))
     text = F.when(F.col("positions").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(F.col("parts"), i)), "\n"))

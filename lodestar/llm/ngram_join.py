@@ -9,13 +9,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
 from lodestar.llm.overlap import ROLE, packed, verified
 from lodestar.llm.shingles import mixed, word_shingles
-from lodestar.llm.tables import join_checked, runs, slices, stored
+from lodestar.llm.tables import first_copies, join_checked, runs, slices, stored
 
 #: The most frequent shingles whose frequency orders the prefixes; the size of a broadcast table.
 FREQUENT = 200_000
@@ -44,8 +44,14 @@ def parts_of(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFram
             yield batch.iloc[start:end]
 
 
+def row_hash() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def profile(docs: DataFrame, width: int) -> DataFrame:
-    """Two kinds of rows: ``doc_id, n, key`` of each document's set, and counts of frequent shingles.
+    """Two kinds of rows: ``doc_id, row, n, key`` of each document's set, and counts of frequent shingles.
+
+    ``row`` is a hash of the document's id and text.
 
     The latter have ``of_set`` false, the shingle in ``key`` and in ``n`` how many different sets of
     a batch hold it.
@@ -54,16 +60,16 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
         for batch in parts_of(batches, COUNTED_CHARS):
             sets = [word_shingles(text or "", width) for text in batch["text"]]
             keys = [set_key(s) if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "row": batch["row"], "n": [len(s) for s in sets],
                                 "key": pd.array(keys, "Int64"), "of_set": True})
             sets = np.concatenate(list(dict(zip(keys, sets)).values()))
             sets.sort()
             ahead = FREQUENT_IN_BATCH - 1
             often = np.unique(sets[ahead:][sets[ahead:] == sets[:-ahead]])
             n = np.searchsorted(sets, often, "right") - np.searchsorted(sets, often)
-            yield pd.DataFrame({"doc_id": None, "n": n, "key": often.view(np.int64), "of_set": False})
+            yield pd.DataFrame({"doc_id": None, "row": None, "n": n, "key": often.view(np.int64), "of_set": False})
 
-    return stored(docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, n long, key long, of_set boolean"))
+    return stored(docs.select("doc_id", row_hash(), "text").mapInPandas(scan, "doc_id long, row long, n long, key long, of_set boolean"))
 
 
 def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -171,22 +177,16 @@ def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame, size
     return texts.select("key", "a", "part", "text").mapInPandas(build, ROLE)
 
 
-def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
-
-    Returns ``doc_id, n_shingles, component_id`` per row of ``docs``: the size of its set of
-    ``width``-word shingles and the least ``doc_id`` reachable over links. The result is exact.
+def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, row, n, key, component`` per row of ``docs``, the last two null without shingles.
 
     Texts with equal sets are one node. Prefixes list a set's rarest shingles first; the shingles that
     many texts hold are known from counts over all documents. First every set is compared with the
     leader of each shingle it shares, which joins large groups without listing their pairs. Then only
     sets that share a shingle but are in different components are paired.
-
-    A text of fewer words is one shingle. Null and blank texts have no shingles and are linked with
-    nothing. Rows that repeat an id are separate documents with that id.
     """
     known = profile(docs, width)
-    rows = known.where("of_set").select("doc_id", "n", "key")
+    rows = known.where("of_set").select("doc_id", "row", "n", "key")
     often = (known.where("not of_set").groupBy("key").agg(F.sum("n").alias("n"))
              .orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas())
     order = np.argsort(often["key"].to_numpy(np.int64).view(np.uint64))
@@ -217,17 +217,38 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     more = exact(likely)
 
     found = components(links.union(more)).withColumnRenamed("node", "key")
-    named = rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    return rows.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+
+
+def ngram_join(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """Groups of documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
+
+    Returns ``doc_id, n_shingles, component_id`` per row of ``docs``: the size of its set of
+    ``width``-word shingles and the least ``doc_id`` reachable over links. The result is exact.
+
+    A text of fewer words is one shingle. Null and blank texts have no shingles and are linked with
+    nothing. Rows that repeat an id are separate documents with that id.
+    """
+    named = linked_rows(docs, width, percent)
     least = named.where("key is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """One document of each group of :func:`ngram_join`, the one with the least id, columns unchanged.
+    """One row of each group of :func:`ngram_join`, one with the least id, columns unchanged.
 
-    Of rows that repeat an id all stay if their group keeps that id.
+    Rows are told apart by id and text; of rows equal in both, one stays. Rows without shingles all stay.
     """
-    groups = ngram_join(docs, width, percent)
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return join_checked(docs, dropped, ["doc_id"], "left_anti")
+    rows = stored(linked_rows(docs, width, percent).where("key is not null").groupBy("component", "row").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")))
+    firsts = rows.groupBy("component").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    marked = stored(rows.join(firsts, "component").select("row", "n", (F.col("row") == F.col("first.row")).alias("stays"))
+                    .where("n > 1 or not stays"))
+    whole = docs.select(F.struct("*").alias("doc"), row_hash())
+    kept = join_checked(whole, marked.select("row"), ["row"], "left_anti").select("doc")
+    repeated = marked.where("stays").select("row")
+    if not repeated.isEmpty():
+        copies = first_copies(join_checked(whole, repeated, ["row"], "left_semi"), "row")
+        kept = kept.unionAll(copies.where("is_first").select("doc"))
+    return kept.select("doc.*")

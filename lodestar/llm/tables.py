@@ -76,6 +76,14 @@ def join_checked(left: DataFrame, right: DataFrame, on: Sequence[str], how: str,
     return left.join(F.broadcast(right) if right.count() <= limit else right, list(on), how)
 
 
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """``rows``, stored, with ``is_first`` true in exactly one row of each ``key``."""
+    numbered = stored(rows.withColumn("_at", F.monotonically_increasing_id()))
+    firsts = stored(numbered.groupBy(key).agg(F.min("_at").alias("_first")))
+    return join_checked(numbered, firsts, [key], "inner").withColumn(
+        "is_first", F.col("_at") == F.col("_first")).drop("_at", "_first")
+
+
 def range_of(key: Column, ranges: int) -> Column:
     """The range, 0 to ``ranges - 1``, of a uniformly random 64-bit key; rises with the key."""
     return F.least(F.floor((key.cast("double") / 2.0 ** 64 + 0.5) * ranges), F.lit(ranges - 1))

@@ -105,6 +105,18 @@ def test_lines_with_one_word_replaced_are_removed(spark):
     assert [r.n_removed for r in found] == [0, 1, 1]
 
 
+def test_one_of_equal_rows_keeps_its_lines(spark):
+    rows = [(1, "a line that stands in both rows\n\nand another one")] * 2 + [(2, "something else entirely")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found) == [(1, "", 2), (1, rows[0][1], 0), (2, rows[2][1], 0)]
+
+
+def test_distinct_documents_are_told_apart_by_row(spark):
+    rows = [(1, words(20, 50)), (2, words(20, 50)), (2, words(21, 50)), (3, words(22, 50)), (3, words(22, 50)), (4, None)]
+    found = ngram_join.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_near_vectors_equal_brute_force(spark):
     random_ = np.random.default_rng(0)
     base = random_.standard_normal((40, 16))
