@@ -16,6 +16,9 @@ SAMPLE_ROWS = 2_000
 
 WINDOW = 8
 
+#: A word that the next word equals.
+DOUBLED = rf"(?<![^{SPACE}])([^{SPACE}]++)(?=[{SPACE}]++\1(?![^{SPACE}]))"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
@@ -102,6 +105,7 @@ def default_rules() -> list[Rule]:
         Rule("shouting", 10 * matches(text, "!") > 3 * n_words),
         Rule("hardly any letters", 2 * matches(text, r"\p{L}\p{M}") < word_characters(text)),
         Rule("unbroken strings", word_characters(text) > 25 * n_words),
+        Rule("doubled words", 5 * F.regexp_count(text, F.lit(DOUBLED)) > n_words),
     ]
 
 

@@ -168,6 +168,12 @@ def test_quality_counts_and_verdict(spark):
     assert [r.n_dup_lines for r in found] == [0, 0, 0, 1]
 
 
+def test_doubled_words_are_rejected(spark):
+    doubled = " ".join(f"{w} {w} {w} {w}" for w in words(23, 40).split())
+    found = quality.judge_documents(spark.createDataFrame([(1, doubled)], "doc_id long, text string")).first()
+    assert not found.base_failed and not found.kept
+
+
 def test_language_of_held_out_texts(spark):
     r = random.Random(3)
 
