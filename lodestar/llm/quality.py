@@ -18,6 +18,10 @@ WINDOW = 8
 
 #: A word that the next word equals.
 DOUBLED = rf"(?<![^{SPACE}])([^{SPACE}]++)(?=[{SPACE}]++\1(?![^{SPACE}]))"
+#: Thai, Lao, Burmese, Khmer, kana and Han characters, written without spaces between words, and their
+#: punctuation. Ranges are tested faster than named scripts.
+UNSPACED = (r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{30FF}\x{31F0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -99,12 +103,13 @@ def default_rules() -> list[Rule]:
     """Rules for web prose that ordinary text, tables and code samples within prose don't meet."""
     text = F.coalesce("text", F.lit(""))
     n_words = F.regexp_count(text, F.lit(WORD))
+    spaced = F.regexp_replace(text, f"[{UNSPACED}]+", " ")
     return [
         Rule("more than one symbol in ten words", 10 * matches(text, "#*$%&|<>") > n_words),
         Rule("mostly capitals", 2 * matches(text, r"\p{Lu}") > matches(text, r"\p{L}")),
         Rule("shouting", 10 * matches(text, "!") > 3 * n_words),
         Rule("hardly any letters", 2 * matches(text, r"\p{L}\p{M}") < word_characters(text)),
-        Rule("unbroken strings", word_characters(text) > 25 * n_words),
+        Rule("unbroken strings", word_characters(spaced) > 25 * F.regexp_count(spaced, F.lit(WORD))),
         Rule("doubled words", 5 * F.regexp_count(text, F.lit(DOUBLED)) > n_words),
     ]
 

@@ -174,6 +174,13 @@ def test_doubled_words_are_rejected(spark):
     assert not found.base_failed and not found.kept
 
 
+def test_scripts_without_spaces_are_no_unbroken_strings(spark):
+    japanese = "\n".join(chr(0x4E00 + i) * 3 + "の町では、毎年春になると大きな祭りが開かれ、多くの人が遠くから集まってくる。" for i in range(30))
+    unbroken = " ".join(w * 9 for w in words(24, 40).split())
+    found = quality.judge_documents(spark.createDataFrame([(1, japanese), (2, unbroken)], "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in found.collect()} == {1: True, 2: False}
+
+
 def test_language_of_held_out_texts(spark):
     r = random.Random(3)
 
