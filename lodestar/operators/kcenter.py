@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodestar.functions.distance import coords, euclidean, euclidean_to_literal
-from lodestar.llm.tables import stored
 from lodestar.operators import kernels
 from lodestar.operators.geometry import cell_side, max_abs_coordinate
 from lodestar.session import checkpoint_dir
+from lodestar.sources.tables import stored
 
 # Largest group (rows) handed to one in-memory task; farthest-first needs O(n d) memory,
 # the solver O(n^2).
