@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import language_id, line_dedup, mixing, near_vectors, ngram_join, packing, quality, repeated_spans, sharding, url_filter
+from lodestar.llm import (best_matches, language_id, line_dedup, mixing, near_vectors, ngram_join, packing, quality,
+                          repeated_spans, sharding, url_filter)
 from lodestar.sources.tables import read_table
 
 #: Host, path and verdict of the rules applied to crawled pages.
@@ -84,3 +85,10 @@ def repeats_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_spans.cut_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the highest product, in steps of 1/64 a component."""
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", best_matches.scaled(F.col("embedding"), 64.0).alias("vector"), (F.col("vec_id") % 20 == 0).alias("is_query"))
+    return best_matches.best_matches(rows, k=20)
