@@ -29,8 +29,8 @@ VERIFY_COST = 50
 COUNTED_CHARS, HELD_CHARS = 8_000_000, 2_000_000
 #: Pairs whose sets, of some ten kilobytes each, a worker holds at once.
 HELD_PAIRS = 200
-#: Prefix entries compared in one task.
-TASK_ENTRIES = 500_000
+#: Prefix entries compared, and shingles of doubtful sets counted, in one task.
+TASK_ENTRIES, COUNTED_SHINGLES = 500_000, 2_000_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -177,13 +177,51 @@ def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame, size
     return texts.select("key", "a", "part", "text").mapInPandas(build, ROLE)
 
 
+def shared_outside(sets: DataFrame, tasks: int) -> DataFrame:
+    """``key, outside``: how many shingles of each set also stand in a set of another component.
+
+    ``sets`` holds the component in ``a``. Four bytes of each shingle travel, beside its task; chance matches
+    of these can only raise a count.
+    """
+    fields = {"key": np.int64, "a": np.int64, "n": np.int32, "rest": np.uint32}
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = np.repeat(np.arange(len(batch)), batch["shingles"].str.len() // 8)
+            shingles = np.frombuffer(b"".join(batch["shingles"]), np.uint64)
+            task = (shingles % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(task, kind="stable")
+            key, component = batch["key"].to_numpy(), batch["a"].to_numpy()
+            rest = (shingles // np.uint64(tasks)).astype(np.uint32)[order]
+            for t, start, end in runs(task[order]):
+                n = np.bincount(own[order[start:end]], minlength=len(batch)).astype(np.int32)
+                yield pd.DataFrame([(t, key.tobytes(), component.tobytes(), n.tobytes(), rest[start:end].tobytes())],
+                                   columns=["task", *fields])
+
+    def count(table: pa.Table) -> pa.Table:
+        key, component, n, rest = (np.frombuffer(b"".join(table[f].to_pylist()), kind) for f, kind in fields.items())
+        own = np.repeat(np.arange(len(key)), n)
+        order = np.lexsort((component[own], rest))
+        own, rest = own[order], rest[order]
+        start = np.flatnonzero(np.r_[True, np.diff(rest) != 0][:len(rest)])
+        size = np.diff(np.r_[start, len(rest)])
+        several = component[own[start]] != component[own[start + size - 1]]
+        found = np.bincount(own[np.repeat(several, size)], minlength=len(key))
+        return pa.table({"key": key[found > 0], "outside": found[found > 0]})
+
+    dealt = sets.select("key", "a", "shingles").mapInPandas(deal, "task int, " + ", ".join(f"{f} binary" for f in fields))
+    return dealt.groupBy("task").applyInArrow(count, "key long, outside long").groupBy("key").agg(
+        F.sum("outside").alias("outside"))
+
+
 def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, row, n, key, component`` per row of ``docs``, the last two null without shingles.
 
     Texts with equal sets are one node. Prefixes list a set's rarest shingles first; the shingles that
     many texts hold are known from counts over all documents. First every set is compared with the
-    leader of each shingle it shares, which joins large groups without listing their pairs. Then only
-    sets that share a shingle but are in different components are paired.
+    leader of each shingle it shares, which joins large groups without listing their pairs. Of sets that
+    share a shingle but are in different components, those stay that could reach the similarity with all
+    that they have in common with other components; only these are paired.
     """
     known = profile(docs, width)
     rows = known.where("of_set").select("doc_id", "row", "n", "key")
@@ -210,9 +248,17 @@ def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         "component", F.coalesce("component", "key"))
     split = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = stored(entries.join(split.where("low < high").select("shingle"), "shingle"))
-    a, b = (unsettled.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)])
-            for side in "ab")
-    crossing = a.join(b, "shingle").where("a_component < b_component").withColumnsRenamed({"a_key": "a", "b_key": "b"})
+    doubtful = stored(unsettled.groupBy("key").agg(F.first("component").alias("a"), F.first("n").alias("n")))
+    shingles = doubtful.agg(F.sum("n")).first()[0] or 0
+    outside = shared_outside(texts_of(doubtful.select("key", "a", F.lit(0).alias("part")), 8),
+                             max(1, shingles // COUNTED_SHINGLES))
+    able = stored(doubtful.join(outside, "key").where(100 * F.col("outside") >= percent * F.col("n")).select("key", "outside"))
+    left = join_checked(unsettled, able, ["key"], "inner")
+    sides = ["outside", *sides]
+    a, b = (left.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)]) for side in "ab")
+    common = F.least("a_outside", "b_outside")
+    crossing = a.join(b, "shingle").where("a_component < b_component").where(
+        (100 + percent) * common >= percent * (F.col("a_n") + F.col("b_n"))).withColumnsRenamed({"a_key": "a", "b_key": "b"})
     likely = exact(candidates(crossing, percent), size=2)
     more = exact(likely)
 
