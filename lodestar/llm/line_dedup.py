@@ -53,8 +53,8 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
-def signatures(text: str, width: int, size: int) -> np.ndarray:
-    """MinHash signatures, ``size`` numbers each, of all lines of a text.
+def signatures(text: str, width: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash signatures, ``size`` numbers each, of all lines of a text, and how many shingles each has.
 
     One hash of each shingle gives both its place in the signature and its value, the least of which
     is kept. Places that stay empty borrow from the next filled one. A line shorter than ``width`` is
@@ -68,6 +68,9 @@ def signatures(text: str, width: int, size: int) -> np.ndarray:
     line = np.repeat(np.arange(len(starts)), counts)
     first = np.cumsum(counts) - counts
     hashes = hashes[np.arange(len(line)) + np.repeat(starts - first, counts)]
+    distinct = np.sort((line.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+    distinct = distinct[np.r_[True, distinct[1:] != distinct[:-1]]] >> np.uint64(44)
+    n_shingles = np.bincount(distinct.astype(np.int64), minlength=len(starts))
     place = ((hashes >> np.uint64(40)) * np.uint64(size)) >> np.uint64(24)
     found = np.full(len(starts) * size, 2 ** 32 - 1, np.uint32)
     np.minimum.at(found, line * size + place.astype(np.int64), hashes.astype(np.uint32))
@@ -75,7 +78,7 @@ def signatures(text: str, width: int, size: int) -> np.ndarray:
     filled = np.where(np.tile(found, 2) < 2 ** 32 - 1, np.arange(2 * size), 2 * size)
     source = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :size]
     borrowed = np.take_along_axis(found, source % size, axis=1).astype(np.uint64)
-    return mixed(borrowed + ((source - np.arange(size)).astype(np.uint64) << np.uint64(32)))
+    return mixed(borrowed + ((source - np.arange(size)).astype(np.uint64) << np.uint64(32))), n_shingles
 
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
@@ -85,7 +88,10 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
 
 
 def shared_bands(texts: DataFrame, n_lines: int, width: int, bands: int, rows: int) -> DataFrame:
-    """``band, key, leader`` of different lines that agree in a band; the leader has the least key."""
+    """``band, key, n, leader, leader_n`` of different lines that agree in a band; the leader has the least key.
+
+    ``n`` counts a line's shingles, up to 65,535.
+    """
     tasks = max(1, n_lines * bands // TASK_ENTRIES)
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,27 +102,30 @@ def shared_bands(texts: DataFrame, n_lines: int, width: int, bands: int, rows: i
                 keys, at = keys[keys != 0], at[keys != 0]
                 signed = [signatures("\n".join(part["text"].iloc[a:b]), width, bands * rows)
                           for a, b in slices(part["text"], SIGNED_CHARS)]
-                band = band_keys(np.concatenate(signed)[at], rows).ravel()
-                key = np.repeat(keys, bands)
+                signature, n = (np.concatenate(x)[at] for x in zip(*signed))
+                band = band_keys(signature, rows).ravel()
+                key, n = np.repeat(keys, bands), np.repeat(np.minimum(n, 65_535).astype(np.uint16), bands)
                 task = (band % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
-                yield pd.DataFrame([(t, band[order[a:b]].tobytes(), key[order[a:b]].tobytes())
+                yield pd.DataFrame([(t, *(x[order[a:b]].tobytes() for x in (band, key, n)))
                                     for t, a, b in runs(task[order])],
-                                   columns=["task", "band", "key"])
+                                   columns=["task", "band", "key", "n"])
 
     def match(table: pa.Table) -> pa.Table:
-        band, key = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("band", "key"))
+        band, key, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
+                        for c, kind in (("band", np.int64), ("key", np.int64), ("n", np.uint16)))
         order = np.lexsort((key, band))
-        band, key = band[order], key[order]
+        band, key, n = band[order], key[order], n[order].astype(np.int32)
         new = np.r_[True, (np.diff(band) != 0) | (np.diff(key) != 0)]
-        band, key = band[new], key[new]
+        band, key, n = band[new], key[new], n[new]
         start = np.flatnonzero(np.r_[True, np.diff(band) != 0])
         size = np.diff(np.r_[start, len(band)])
         many = np.repeat(size > 1, size)
-        return pa.table({"band": band[many], "key": key[many], "leader": np.repeat(key[start], size)[many]})
+        return pa.table({"band": band[many], "key": key[many], "n": n[many], "leader": np.repeat(key[start], size)[many],
+                         "leader_n": np.repeat(n[start], size)[many]})
 
-    ranges = texts.mapInPandas(emit, "task int, band binary, key binary")
-    return stored(ranges.groupBy("task").applyInArrow(match, "band long, key long, leader long"))
+    ranges = texts.mapInPandas(emit, "task int, band binary, key binary, n binary")
+    return stored(ranges.groupBy("task").applyInArrow(match, "band long, key long, n int, leader long, leader_n int"))
 
 
 def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> DataFrame:
@@ -134,17 +143,21 @@ def similar_lines(docs: DataFrame, n_lines: int, width: int, percent: int) -> Da
     def shingles(line: bytes) -> np.ndarray:
         return np.unique(shingle_hashes(code_points(line.decode().ljust(width, "\n")), width))
 
+    def alike(n: str, other: str) -> Column:
+        """Whether sets of these sizes can be similar enough."""
+        return 100 * F.least(n, other) >= percent * F.greatest(n, other)
+
     exact = partial(verified, sets_of=lines_of, percent=percent, unpack=shingles)
-    led = shared.where("key <> leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
+    led = shared.where("key <> leader").where(alike("n", "leader_n")).select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
     links = exact(led)
     joined = stored(components(links).withColumnRenamed("node", "key"))
-    entries = join_checked(shared.select("band", "key"), joined, ["key"], "left").withColumn(
+    entries = join_checked(shared.select("band", "key", "n"), joined, ["key"], "left").withColumn(
         "component", F.coalesce("component", "key"))
     split = entries.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = stored(entries.join(split.where("low < high").select("band"), "band"))
-    a = unsettled.select("band", F.col("key").alias("a"), F.col("component").alias("low"))
-    b = unsettled.select("band", F.col("key").alias("b"), F.col("component").alias("high"))
-    crossing = a.join(b, "band").where("low < high").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    a = unsettled.select("band", F.col("key").alias("a"), F.col("component").alias("low"), F.col("n").alias("a_n"))
+    b = unsettled.select("band", F.col("key").alias("b"), F.col("component").alias("high"), F.col("n").alias("b_n"))
+    crossing = a.join(b, "band").where("low < high").where(alike("a_n", "b_n")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = exact(crossing.distinct().join(led, ["a", "b"], "left_anti"))
     return components(links.union(more)).withColumnRenamed("node", "key")
 

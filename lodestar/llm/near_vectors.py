@@ -67,7 +67,8 @@ def cells(vectors: np.ndarray, tables: int, probes: int, unit: float, seed: int)
         own = lattice_point(x)
         towards = np.argsort(-((x - own) @ steps.T), axis=1)[:, :probes]
         points = np.concatenate([own[:, None], own[:, None] + steps[towards]], axis=1)
-        found[:, t] = ((2 * points).astype(np.int64) * weights[t]).sum(axis=2) + t
+        # Weights differ with the length of the vectors, but the cell around zero needs its own number too.
+        found[:, t] = ((2 * points).astype(np.int64) * weights[t]).sum(axis=2) + t + tables * vectors.shape[1]
     return found
 
 

@@ -105,6 +105,25 @@ def test_lines_with_one_word_replaced_are_removed(spark):
     assert [r.n_removed for r in found] == [0, 1, 1]
 
 
+def test_similar_lines_equal_brute_force(spark):
+    r = random.Random(8)
+    lines = [words(100 + i, r.choice([2, 4, 9, 20])) for i in range(60)]
+    for line in lines[:40]:
+        # Clear cases: one letter in a long line replaced, or half of the line.
+        lines.append(line[:-1] + "#" if len(line) > 40 else line[:len(line) // 2] + words(r.random(), 3))
+    r.shuffle(lines)
+
+    def linked(x, y):
+        a, b = ({z[i:i + 5] for i in range(max(1, len(z) - 4))} for z in (x, y))
+        return 4 * len(a & b) >= 3 * len(a | b)
+
+    first = grouped(list(enumerate(lines)), linked)
+    texts = ["\n".join(lines[i:i + 4]) for i in range(0, 100, 4)]
+    found = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    kept = [line for r in found.orderBy("doc_id").collect() for line in r.text.split("\n") if line]
+    assert kept == [line for i, line in enumerate(lines) if first[i] == i]
+
+
 def test_one_of_equal_rows_keeps_its_lines(spark):
     rows = [(1, "a line that stands in both rows\n\nand another one")] * 2 + [(2, "something else entirely")]
     found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -129,6 +148,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert [r.n_links for r in found.orderBy("vec_id").collect()] == links
 
 
+def test_near_vectors_of_two_lengths(spark):
+    random_ = np.random.default_rng(4)
+    rows = []
+    for dim in (12, 30):
+        base = random_.standard_normal((150, dim))
+        rows += np.concatenate([base, base[:60] + 0.01 * random_.standard_normal((60, dim)), base[:9] * 2]).tolist()
+    found = near_vectors.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"))
+
+    def linked(x, y):
+        return len(x) == len(y) and np.dot(x, y) >= 0.95 * np.linalg.norm(x) * np.linalg.norm(y)
+
+    expected = grouped(list(enumerate(map(np.array, rows))), linked)
+    assert [(r.component_id, r.kept) for r in found.orderBy("vec_id").collect()] == [(c, c == i) for i, c in enumerate(expected)]
+
+
 def test_mixing_meets_targets_exactly(docs):
     plan = mixing.mix(docs).toPandas()
     by_source = plan.groupby("source", dropna=False).agg(target=("target", "first"), taken=("taken", "sum"))
