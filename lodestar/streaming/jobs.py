@@ -14,6 +14,7 @@ from lodestar.functions.ranking import top_k
 from lodestar.operators import geometry as geo
 from lodestar.operators import kcenter as kc
 from lodestar.operators.popularity import keep_condition, popularity_order
+from lodestar.sources.tables import stored
 from lodestar.streaming.tables import VersionedTable, complete_versions
 
 
@@ -116,22 +117,37 @@ def hub_load_stream(pickups: DataFrame, hubs: DataFrame, out: str, checkpoint: s
     return _start(load, "update", checkpoint, lambda df, b: table.upsert(df, b), available_now=available_now)
 
 
+def merged_summaries(earlier: DataFrame | None, new: DataFrame, size: int) -> DataFrame:
+    """Add a summary to those of a merge-and-reduce tree: rows ``seq, point_id, features, weight, level``.
+
+    As a binary counter carries, a new summary is merged with the one of its level, if there is one, and
+    reduced to ``size`` weighted picks one level up, until a level is free. So n summaries leave one per
+    binary digit of n, each point went through as many reductions at most, and weights keep their sum.
+    """
+    columns = ["seq", "point_id", "features", "weight"]
+    taken = {r.level for r in earlier.select("level").distinct().collect()} if earlier is not None else set()
+    level = 0
+    while level in taken:
+        both = stored(earlier.where(F.col("level") == level).select(*columns).unionByName(new.select(*columns)))
+        picks = kc.coreset_picks(both.select(F.col("seq").alias("ord"), "features", "weight", F.lit(0).alias("block")), size, 2)
+        new = picks.select(F.col("ord").alias("seq"), "features", "weight").join(both.select("seq", "point_id"), "seq")
+        level += 1
+    new = new.select(*columns, F.lit(level).alias("level"))
+    return new if earlier is None else earlier.where(F.col("level") > level).unionByName(new)
+
+
 def kcenter_coreset_stream(pickups: DataFrame, k: int, z: int, out: str, checkpoint: str,
-                           blocks: int = 4, max_rows: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           blocks: int = 4, available_now: bool = True) -> StreamingQuery:
     """k-center with outliers over a pickup stream from per-batch coresets.
 
     Each micro-batch builds a weighted coreset of its own valid pickups (blocks of
-    point_id mod ``blocks``, k+z+1 picks each); old points are never read again. The
-    batch's summary version is the previous summary plus that coreset, compacted by a
-    weighted farthest-first coreset of itself once it exceeds ``max_rows`` (default
-    8 x blocks x (k+z+1)), so the stored state stays bounded and weights keep summing to the
-    pickups seen. Centers are re-solved with alpha 2 on the summary in arrival order and
-    written to ``out/centers`` as the batch's version.
+    point_id mod ``blocks``, k+z+1 picks each); old points are never read again. The batch's version
+    of the summary table adds that coreset to the tree of :func:`merged_summaries`, so the state grows with the
+    logarithm of the number of batches, and weights sum to the pickups seen. Centers are re-solved
+    with alpha 2 on the summary in arrival order and written to ``out/centers`` as the batch's version.
     """
     spark = pickups.sparkSession
     m = k + z + 1
-    bound = max_rows or 8 * blocks * m
     summary = VersionedTable(spark, f"{out}/summary", ["seq"])
     centers_table = VersionedTable(spark, f"{out}/centers", ["center_rank"])
 
@@ -142,19 +158,13 @@ def kcenter_coreset_stream(pickups: DataFrame, k: int, z: int, out: str, checkpo
         cs = kc.weighted_coreset(pts, k, z, 2).select(
             (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("block") * (m + 1) + F.col("center_rank"))
             .alias("seq"), F.col("ord").alias("point_id"), "features", "weight")
-        earlier = [v for v in complete_versions(spark, summary.root) if v < batch_id]
-        merged = cs if not earlier else spark.read.parquet(summary.path(earlier[-1])).unionByName(cs)
-        merged = merged.persist()
-        if merged.count() > bound:
-            compact_in = merged.select(F.col("seq").alias("ord"), "features", "weight", F.lit(0).alias("block"))
-            picks = kc.coreset_picks(compact_in, bound // 2, 2)
-            merged = picks.join(merged.select(F.col("seq").alias("ord"), "point_id"), "ord").select(
-                F.col("ord").alias("seq"), "point_id", "features", "weight")
-        merged.write.mode("overwrite").parquet(summary.path(batch_id))
-        stored = spark.read.parquet(summary.path(batch_id))
-        sol = kc.kcenter_outliers(stored.select(F.col("seq").alias("ord"), "features", "weight"), k, z, 2,
+        versions = [v for v in complete_versions(spark, summary.root) if v < batch_id]
+        earlier = spark.read.parquet(summary.path(versions[-1])) if versions else None
+        merged_summaries(earlier, cs, blocks * m).write.mode("overwrite").parquet(summary.path(batch_id))
+        current = spark.read.parquet(summary.path(batch_id))
+        sol = kc.kcenter_outliers(current.select(F.col("seq").alias("ord"), "features", "weight"), k, z, 2,
                                   alpha=2.0, kernel_rows=kc.CORESET_SOLVER_KERNEL_ROWS)
-        out_rows = sol.join(stored.select(F.col("seq").alias("ord"), "point_id"), "ord").select(
+        out_rows = sol.join(current.select(F.col("seq").alias("ord"), "point_id"), "ord").select(
             "center_rank", "point_id", F.col("features")[0].alias("lat"), F.col("features")[1].alias("lon"),
             "final_guess", "n_guesses")
         out_rows.write.mode("overwrite").parquet(centers_table.path(batch_id))
