@@ -41,3 +41,19 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/steps/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def result_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write a job's result as the table ``name`` and return it as read from there.
+
+    The folder defaults to a new one for this run, below the checkpoint folder.
+    """
+    folder = (out_dir or f"{checkpoint_dir(df.sparkSession)}/results/{uuid.uuid4().hex}").rstrip("/")
+    df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}.parquet")
+
+
+def store_path(spark: SparkSession, name: str, *parts) -> str:
+    """The folder, below the checkpoint folder, in which a job called with ``parts`` keeps its state."""
+    digest = hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/lodestar/{name}/{digest}"
