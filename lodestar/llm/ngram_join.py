@@ -23,6 +23,8 @@ FREQUENT = 200_000
 FREQUENT_IN_BATCH = 4
 #: Most shared shingles that a prefix may be lengthened to require.
 MOST_MATCHES = 8
+#: Sets of one shingle compared in one block, and shared shingles counted before equal pairs are merged.
+BLOCK_SETS, HELD_COUNTS = 2_000, 4_000_000
 #: Verifying a candidate costs about as much as reading this many prefix entries.
 VERIFY_COST = 50
 #: Characters of text whose shingles a worker holds at once: to count frequent ones, and otherwise.
@@ -148,18 +150,74 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``a, b`` that may overlap enough, by the prefix shingles they share.
 
     They must share as many as the shorter prefix asks for, and what is shared up to the last of them,
-    with all that follows it in the shorter rest, must be enough for the similarity.
+    with all that follows it in the shorter rest, must be enough for the similarity. Pairs may have been
+    counted in parts: each row stands for ``shared`` shingles.
     """
     most = F.col("shared") + F.least(F.col("a_n") - F.col("a_last"), F.col("b_n") - F.col("b_last"))
     return (pairs.where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
             .groupBy("a", "b", "a_n", "b_n")
-            .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a_matches", "b_matches")).alias("asked"),
+            .agg(F.sum("shared").alias("shared"), F.first(F.least("a_matches", "b_matches")).alias("asked"),
                  F.max("a_position").alias("a_last"), F.max("b_position").alias("b_last"))
             .where((F.col("shared") >= F.col("asked"))
                    & ((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))))
             .select("a", "b"))
 
 
+def merged_counts(pairs: list[np.ndarray]) -> np.ndarray:
+    """Rows ``pair, shared, a_position, b_position`` with the counts of equal pairs added up."""
+    pairs = np.concatenate(pairs, axis=1)
+    pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
+    start = np.flatnonzero(np.r_[True, np.diff(pairs[0]) != 0][:pairs.shape[1]])
+    if not len(start):
+        return pairs
+    return np.stack([pairs[0, start], np.add.reduceat(pairs[1], start), *(np.maximum.reduceat(x, start) for x in pairs[2:])])
+
+
+def crossing_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different components that share prefix shingles, for :func:`candidates`.
+
+    ``entries`` hold a shingle with ``key, component, n, matches, position`` and ``outside`` of each set. The
+    sets of a shingle are compared in blocks, within tasks of bounded size that pass on each pair once
+    with the number of shingles it shares. A pair must reach the similarity with what it has outside.
+    """
+    parts = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    sizes = stored(entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("size")))
+    tasks = max(1, entries.count() // TASK_ENTRIES)
+    dealt = (join_checked(entries, sizes, ["shingle"], "inner").withColumn("block", F.pmod("key", parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .withColumn("task", F.pmod(F.xxhash64("shingle", "low", "high"), F.lit(tasks))).drop("size", "other"))
+
+    def count(task: pa.Table) -> pa.Table:
+        task = task.sort_by([(c, "ascending") for c in ("shingle", "low", "high", "component", "key")])
+        shingle, low, high, block, key, component, n, matches, position, outside = (task[c].to_numpy() for c in (
+            "shingle", "low", "high", "block", "key", "component", "n", "matches", "position", "outside"))
+        keys, first, number = np.unique(key, return_index=True, return_inverse=True)
+        bounds = np.flatnonzero(np.r_[True, (np.diff(shingle) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0), True])
+        found, held = [np.empty((4, 0), np.int64)], 0
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            if component[start] == component[end - 1]:
+                continue
+            a, b = np.triu_indices(end - start, 1)
+            a, b = a + start, b + start
+            common, size = np.minimum(outside[a], outside[b]), n[a].astype(np.int64) + n[b]
+            fits = (component[a] < component[b]) & ((100 + percent) * common >= percent * size)
+            if low[start] != high[start]:
+                fits &= block[a] != block[b]
+            a, b = a[fits], b[fits]
+            found.append(np.stack([number[a] * len(keys) + number[b], np.ones(len(a), np.int64), position[a], position[b]]))
+            held += len(a)
+            if held > HELD_COUNTS:
+                found, held = [merged_counts(found)], 0
+        pair, shared, a_position, b_position = merged_counts(found)
+        a, b = pair // len(keys), pair % len(keys)
+        return pa.table({"a": keys[a], "b": keys[b], "a_n": n[first[a]], "b_n": n[first[b]], "a_matches": matches[first[a]],
+                         "b_matches": matches[first[b]], "a_position": a_position, "b_position": b_position, "shared": shared})
+
+    return dealt.groupBy("task").applyInArrow(
+        count, "a long, b long, a_n int, b_n int, a_matches int, b_matches int, a_position long, b_position long, shared long")
+
+
 def sets_of(docs: DataFrame, sets: DataFrame, width: int, roles: DataFrame, size: int) -> DataFrame:
     """The shingles of each role's set, from the text of the document that ``sets`` names for its key."""
     placed = stored(roles.join(sets, "key").select("doc_id", "key", "a", "part"))
@@ -241,7 +299,7 @@ def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         F.col("leader").alias("a"), F.col("key").alias("b"),
         *[F.col(f"leader_{c}").alias(f"a_{c}") for c in sides], *[F.col(c).alias(f"b_{c}") for c in sides])
     exact = partial(verified, sets_of=texts_of, percent=percent, task_pairs=HELD_PAIRS)
-    links = exact(candidates(led, percent))
+    links = exact(candidates(led.withColumn("shared", F.lit(1)), percent))
 
     joined = stored(components(links).withColumnRenamed("node", "key"))
     entries = join_checked(shared.select("shingle", "key", *sides), joined, ["key"], "left").withColumn(
@@ -253,13 +311,8 @@ def linked_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     outside = shared_outside(texts_of(doubtful.select("key", "a", F.lit(0).alias("part")), 8),
                              max(1, shingles // COUNTED_SHINGLES))
     able = stored(doubtful.join(outside, "key").where(100 * F.col("outside") >= percent * F.col("n")).select("key", "outside"))
-    left = join_checked(unsettled, able, ["key"], "inner")
-    sides = ["outside", *sides]
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("key", "component", *sides)]) for side in "ab")
-    common = F.least("a_outside", "b_outside")
-    crossing = a.join(b, "shingle").where("a_component < b_component").where(
-        (100 + percent) * common >= percent * (F.col("a_n") + F.col("b_n"))).withColumnsRenamed({"a_key": "a", "b_key": "b"})
-    likely = exact(candidates(crossing, percent), size=2)
+    left = stored(join_checked(unsettled, able, ["key"], "inner"))
+    likely = exact(candidates(crossing_pairs(left, percent), percent), size=2)
     more = exact(likely)
 
     found = components(links.union(more)).withColumnRenamed("node", "key")

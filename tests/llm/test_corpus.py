@@ -69,6 +69,26 @@ def test_ngram_join_equals_brute_force(docs, texts):
     assert ngram_join.ngram_join(docs.limit(0)).count() == 0
 
 
+def test_families_near_the_limit_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 7)
+    monkeypatch.setattr(ngram_join, "HELD_COUNTS", 50)
+    r, base = random.Random(6), words(50, 90).split()
+    texts = []
+    for i in range(60):
+        text = list(base)
+        for _ in range(r.randint(1, 5)):
+            text[r.randrange(90)] = f"new{r.randrange(40)}"
+        texts.append(" ".join(text))
+
+    def linked(x, y):
+        a, b = ({tuple(z[i:i + 5]) for i in range(86)} for z in (x.split(), y.split()))
+        return 100 * len(a & b) >= 75 * len(a | b)
+
+    expected = grouped(list(enumerate(texts)), linked)
+    found = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_repeated_strings_equal_brute_force(docs, texts):
     length, raw = 200, [t.encode() for _, t in texts]
     strings = [r[i:i + length] for r in raw for i in range(len(r) - length + 1)]
