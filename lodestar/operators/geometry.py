@@ -4,17 +4,19 @@ Points are ``(id columns..., features array<double>)``; centers carry ``center_i
 tie-break key, smaller wins) and ``features``. A center set up to ``LITERAL_CENTERS`` rows
 is inlined into the plan as constants, which keeps the distance arithmetic inside
 whole-stage codegen and shuffles no points. Larger center sets are broadcast as one array
-after a size check, and beyond ``BROADCAST_CENTERS`` joined by a shuffle.
+after a size check, and beyond ``BROADCAST_CENTERS`` found by range joins on grid cells.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.distance import coords, euclidean, literal_distance_sql
+from lodestar.sources.tables import stored
 
 LITERAL_CENTERS = 256
 BROADCAST_CENTERS = 200_000
@@ -64,13 +66,37 @@ def nearest_center(points: DataFrame, centers: DataFrame, dim: int,
             euclidean(F.col("features"), c["features"], dim).alias("d"), c["center_id"].alias("c"))))
         return joined.withColumn("_nn", best).select(
             *points.columns, F.col("_nn.c").alias("center_id"), F.col("_nn.d").alias("dist"))
-    keyed = points.withColumn("_pk", F.monotonically_increasing_id())
-    pairs = keyed.alias("p").crossJoin(centers.alias("c")).select(
-        "p._pk", F.struct(euclidean(F.col("p.features"), F.col("c.features"), dim).alias("d"),
-                          F.col("c.center_id").alias("c")).alias("_s"))
-    best = pairs.groupBy("_pk").agg(F.min("_s").alias("_nn"))
-    return keyed.join(best, "_pk").select(
-        *points.columns, F.col("_nn.c").alias("center_id"), F.col("_nn.d").alias("dist"))
+    return nearest_by_rings(points, centers, n, dim)
+
+
+def nearest_by_rings(points: DataFrame, centers: DataFrame, n: int, dim: int) -> DataFrame:
+    """:func:`nearest_center` among very many (``n``) centers, by range joins of growing radius.
+
+    A point with a center within the radius has its nearest one among these, and is done; only the others
+    go on to the next radius. The first radius is the spacing of the centers, if they were spread evenly.
+    Points with a null or non-finite coordinate have no nearest center.
+    """
+    keyed = stored(points.withColumn("_pk", F.monotonically_increasing_id()))
+    finite = F.forall("features", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    left = keyed.where(finite).select("_pk", "features")
+    widest = 2 * math.sqrt(dim) * max(max_abs_coordinate(left, dim, dim), max_abs_coordinate(centers, dim, dim))
+    spans = centers.agg(*[F.max(c) - F.min(c) for c in coords(F.col("features"), dim)[:2]]).first()
+    radius = max(spans) / n ** (1 / min(dim, 2)) or widest
+    found = []
+    while not left.isEmpty():
+        pairs = grid_pairs(left, centers.select("center_id", "features"), radius, dim, scale=widest)
+        found.append(stored(pairs.groupBy(F.col("l__pk").alias("_pk")).agg(
+            F.min(F.struct("dist", F.col("r_center_id").alias("center_id"))).alias("_nn"))))
+        if radius > widest or widest == 0:
+            break
+        left = stored(left.join(found[-1], "_pk", "left_anti"))
+        radius *= 4
+    if not found:
+        return points.withColumns({"center_id": F.lit(None).cast("long"), "dist": F.lit(None).cast("double")})
+    best = found[0]
+    for more in found[1:]:
+        best = best.unionByName(more)
+    return keyed.join(best, "_pk", "left").select(*points.columns, "_nn.center_id", "_nn.dist")
 
 
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_CENTERS) -> DataFrame:
