@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from lodestar.functions.distance import coords, euclidean, euclidean_to_literal
 from lodestar.operators import kernels
 from lodestar.operators.geometry import cell_side, max_abs_coordinate
+from lodestar.operators.solver import (Guess, collapse_weighted, cover_groups, offsets, persist_sized, solve_groups,
+                                       weights_and_scales)
 from lodestar.session import checkpoint_dir
-from lodestar.sources.tables import stored
 
 # Largest group (rows) handed to one in-memory task; farthest-first needs O(n d) memory,
 # the solver O(n^2).
@@ -36,8 +37,6 @@ SOLVER_KERNEL_ROWS = 4_000
 CORESET_SOLVER_KERNEL_ROWS = 16_000
 # A separate candidate set up to this size is scored through one persisted ball join.
 LITERAL_CANDIDATES = 256
-# Rows per partition of the solver's persisted positions; every pick scans them.
-SOLVER_ROWS_PER_PARTITION = 100_000
 
 
 def _check(k: int, z: float = 0, alpha: float = 0.0) -> None:
@@ -47,31 +46,27 @@ def _check(k: int, z: float = 0, alpha: float = 0.0) -> None:
         raise ValueError("z and alpha must be >= 0")
 
 
-def group_sizes(points: DataFrame, by: Sequence[str]) -> list[tuple[tuple, int]]:
-    """Row count of every group; one small aggregate."""
-    if not by:
-        return [((), points.count())]
-    rows = points.groupBy(*by).count().collect()
-    return [(tuple(r[c] for c in by), int(r["count"])) for r in rows]
-
-
-def _group_filter(by: Sequence[str], key: tuple):
-    cond = F.lit(True)
-    for c, v in zip(by, key):
-        cond = cond & F.col(c).eqNullSafe(F.lit(v))
-    return cond
+def _split_groups(points: DataFrame, by: Sequence[str], bound: int) -> tuple[DataFrame | None, list[tuple], DataFrame | None]:
+    """Groups of at most ``bound`` rows, the keys of larger ones, and their rows with the key's number as ``_group``.
 
-
-def _split_groups(points: DataFrame, by: Sequence[str], bound: int):
-    """Groups within ``bound`` rows (as one DataFrame) and the keys of larger groups."""
-    sizes = group_sizes(points, by)
-    big = [key for key, n in sizes if n > bound]
+    Null keys are a group. Only the keys of the larger groups reach the driver.
+    """
     if not by:
-        return (None if big else points), big
-    small = points
-    for key in big:
-        small = small.where(~_group_filter(by, key))
-    return (small if len(big) < len(sizes) else None), big
+        if points.count() <= bound:
+            return points, [], None
+        return None, [()], points.withColumn("_group", F.lit(0))
+    large = points.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > bound).drop("_n").collect()
+    if not large:
+        return points, [], None
+    keys = [tuple(r) for r in large]
+    numbers = F.broadcast(points.sparkSession.createDataFrame(
+        [(i, *key) for i, key in enumerate(keys)],
+        T.StructType([T.StructField("_group", T.IntegerType())]
+                     + [T.StructField(f"_{c}", points.schema[c].dataType) for c in by])))
+    same = F.lit(True)
+    for c in by:
+        same = same & points[c].eqNullSafe(numbers[f"_{c}"])
+    return points.join(numbers, same, "left_anti"), keys, points.join(numbers, same).drop(*[f"_{c}" for c in by])
 
 
 def _matrix(features) -> np.ndarray:
@@ -183,19 +178,13 @@ def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
     cols = by + ["ord", "features"] + (["weight"] if with_weight and "weight" in points.columns else [])
     pts = points.select(*cols)
     schema = _ff_schema(pts, by, with_weight)
-    spark = points.sparkSession
-    big = [key for key, n in group_sizes(pts, by) if n > kernel_rows]
+    small, big, large = _split_groups(pts, by, kernel_rows)
+    solved = None if small is None else small.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema)
     if not big:
-        return pts.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema)
-    numbers = F.broadcast(spark.createDataFrame(
-        [(i, *key) for i, key in enumerate(big)],
-        T.StructType([T.StructField("_group", T.IntegerType())] + [T.StructField(f"_{c}", pts.schema[c].dataType) for c in by])))
-    same = F.lit(True)
-    for c in by:
-        same = same & pts[c].eqNullSafe(numbers[f"_{c}"])
+        return solved
     weight = F.col("weight") if "weight" in pts.columns else F.lit(1)
     picks, radius, state = _ff_passes(
-        pts.join(numbers, same).select("_group", "ord", "features", weight.cast("long").alias("weight")), k, dim)
+        large.select("_group", "ord", "features", weight.cast("long").alias("weight")), k, dim)
     weights = {(r["_group"], r.nearest): r.w for r in state.groupBy("_group", "nearest").agg(
         F.sum("weight").alias("w")).collect()} if with_weight else {}
     rows = []
@@ -203,11 +192,8 @@ def farthest_first(points: DataFrame, k: int, dim: int, by: Sequence[str] = (),
         after = [p[2] for p in found[1:]] + [radius[g]]
         rows += [(*big[g], i, o, f, before, r, *([weights.get((g, i), 0)] if with_weight else []))
                  for i, ((o, f, before), r) in enumerate(zip(found, after), 1)]
-    solved = spark.createDataFrame(rows, schema)
-    if not by:
-        return solved
-    small = pts.join(numbers, same, "left_anti")
-    return solved.unionByName(small.groupBy(*by).applyInPandas(_ff_kernel(by, k, with_weight), schema))
+    found = points.sparkSession.createDataFrame(rows, schema)
+    return found if solved is None else found.unionByName(solved)
 
 
 def weighted_coreset(points: DataFrame, k: int, z: int, dim: int, block: str = "block",
@@ -252,35 +238,6 @@ def fallback_radius(points: DataFrame, m: int, dim: int) -> float:
 
 # ---------------------------------------------------------------- greedy solver
 
-def cover_bound(uncovered: DataFrame, cover_r: float, scale: float, g: int, dim: int) -> DataFrame:
-    """One row ``_cub``: an upper bound on the weight any one pick can cover within
-    ``cover_r``: the largest weight of a 3 x 3 block of grid cells of side ``cover_r``."""
-    if cover_r <= 0:
-        return uncovered.groupBy("features").agg(F.sum("weight").alias("_w")).agg(F.max("_w").alias("_cub"))
-    side = cell_side(cover_r, scale)
-    cs = [F.floor(c / F.lit(side)).cast("long").alias(f"_d{i}") for i, c in enumerate(coords(F.col("features"), dim)[:g])]
-    w = uncovered.groupBy(*cs).agg(F.sum("weight").alias("_w"))
-    offs = F.array(*[F.struct(*[F.lit(o).alias(f"o{i}") for i, o in enumerate(off)])
-                     for off in _offsets(side, cover_r, g)])
-    ex = w.withColumn("_o", F.explode(offs))
-    for i in range(g):
-        ex = ex.withColumn(f"_d{i}", F.col(f"_d{i}") + F.col(f"_o.o{i}"))
-    return ex.groupBy(*[f"_d{i}" for i in range(g)]).agg(F.sum("_w").alias("_u")).agg(F.max("_u").alias("_cub"))
-
-
-def _offsets(side: float, radius: float, g: int) -> list[tuple[int, ...]]:
-    """Cell offsets that can hold a point within ``radius`` of a point in the centre cell."""
-    reach = int(math.ceil(radius / side)) + 1
-    out = []
-    rng = range(-reach, reach + 1)
-    grid = [(a,) for a in rng] if g == 1 else [(a, b) for a in rng for b in rng]
-    for off in grid:
-        gap = math.sqrt(sum(max(abs(o) - 1, 0) ** 2 for o in off))
-        if side * gap <= radius * (1 + 2.0 ** -25):
-            out.append(off)
-    return out
-
-
 class _CoverRound:
     """Exact argmax of uncovered weight within the score radius, found lazily.
 
@@ -293,10 +250,10 @@ class _CoverRound:
 
     def __init__(self, positions: DataFrame, candidates: DataFrame, dim: int, score_r: float,
                  cover_r: float, scale: float):
-        self.dim, self.score_r, self.cover_r, self.scale = dim, score_r, cover_r, scale
+        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
         self.g = min(dim, 2)
         self.side = cell_side(score_r / 2, scale)
-        self.offs = _offsets(self.side, score_r, self.g)
+        self.offs = offsets(self.side, score_r, self.g)
         cells = [F.floor(c / F.lit(self.side)).cast("long") for c in coords(F.col("features"), dim)[:self.g]]
         self.cell_names = [f"_c{i}" for i in range(self.g)]
         self.pos = positions.select("ord", "features", "weight", *[c.alias(n) for c, n in zip(cells, self.cell_names)])
@@ -337,11 +294,8 @@ class _CoverRound:
         return scores.agg(F.max(F.struct(F.col("_s").alias("s"), (-F.col("_cid")).alias("no"),
                                          F.col("_cf").alias("f"))).alias("b"))
 
-    def _cover_bound(self, uncovered: DataFrame) -> DataFrame:
-        return cover_bound(uncovered, self.cover_r, self.scale, self.g, self.dim)
-
     def pick(self, centers: list[list[float]]):
-        """((score, ord, coords) of the next pick or None, uncovered weight, cover bound).
+        """(score, ord, coords) of the next pick, or None.
 
         The uncovered points and the cell bounds are persisted, then one job finds the best
         candidate of the top cells, the threshold it sets, and the best of the other cells
@@ -359,14 +313,14 @@ class _CoverRound:
             more = bound.crossJoin(F.broadcast(tau)).where(F.col("_ub") >= F.col("_tau")).drop("_tau") \
                 .join(F.broadcast(top), self.cell_names, "left_anti")
             best = best_top.unionByName(self._best(more, uncovered)).agg(F.max("b").alias("b"))
-            head = uncovered.agg(F.sum("weight").alias("_rest")).crossJoin(self._cover_bound(uncovered))
+            head = uncovered.agg(F.sum("weight").alias("_rest"))
             row = best.crossJoin(head).first()
             bound.unpersist()
         finally:
             uncovered.unpersist()
-        rest_w, cub, b = row["_rest"] or 0, row["_cub"] or 0, row["b"]
-        if rest_w <= 0:
-            return None, 0, 0
+        b = row["b"]
+        if not row["_rest"]:
+            return None
         if b is None:
             # No candidate reaches uncovered weight: the smallest unchosen candidate, score 0.
             cond = F.lit(True)
@@ -374,307 +328,30 @@ class _CoverRound:
                 cond = cond & (F.col("ord") != F.lit(o))
             first = self.cand.where(cond).orderBy("ord").limit(1).first()
             if first is None:
-                return None, rest_w, cub
+                return None
             best_t = (0, int(first.ord), [float(v) for v in first.features])
         else:
             best_t = (int(b.s), -int(b.no), [float(v) for v in b.f])
         self.chosen.append(best_t[1])
-        return best_t, rest_w, cub
-
-
-class _TileRound:
-    """Exact argmax of uncovered weight within the score radius, one Spark stage per pick.
-
-    For a guess, points are grouped by hashed grid cell (side twice the score radius), each
-    group also holding a halo copy of every point within the score radius of its cells; the
-    grouped table is persisted hash-partitioned by group. A pick is one grouped Arrow pass in
-    which every group scores its own candidates exactly (with cell bounds pruning) and
-    returns its best; the driver keeps the best of at most ``groups`` rows.
-
-    A task holds whole tiles with their halos, so this serves only guesses for which
-    ``fits`` is true; ``_CellRound`` solves the others.
-    """
-
-    ROWS_PER_GROUP = 100_000
-    # Most points in a tile and the eight around it, which a task may have to hold together.
-    HOT_TILE_ROWS = 50_000
-
-    @classmethod
-    def fits(cls, positions: DataFrame, dim: int, score_r: float, scale: float) -> bool:
-        counted = positions.withColumn("weight", F.lit(1))
-        return (cover_bound(counted, 2 * score_r, scale, min(dim, 2), dim).first()["_cub"] or 0) <= cls.HOT_TILE_ROWS
-
-    def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float, n: int):
-        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
-        self.g = min(dim, 2)
-        spark = positions.sparkSession
-        self.groups = max(int(spark.sparkContext.defaultParallelism), -(-n // self.ROWS_PER_GROUP))
-        self.tile = cell_side(2 * score_r, scale)
-        self.side = cell_side(score_r / 2, scale)
-        self.offs = _offsets(self.side, score_r, self.g)
-        xs = coords(F.col("features"), dim)[:self.g]
-        tiles = [F.floor(c / F.lit(self.tile)).cast("long") for c in xs]
-        margin = score_r * (1 + 2.0 ** -20) + abs(scale) * 2.0 ** -40
-        home = positions.select("ord", "features", "weight", *[t.alias(f"_t{i}") for i, t in enumerate(tiles)])
-        neigh = [(a,) for a in (-1, 0, 1)] if self.g == 1 else [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-
-        def group_ids(off, core_ok):
-            tcols = [F.col(f"_t{i}") + F.lit(o) for i, o in enumerate(off)]
-            return F.array(F.struct(F.pmod(F.xxhash64(*tcols), F.lit(self.groups)).alias("g"),
-                                    F.lit(not core_ok).alias("nc")))
-
-        entries = []
-        for off in neigh:
-            if all(o == 0 for o in off):
-                entries.append(group_ids(off, True))
-                continue
-            near = F.lit(True)
-            for i, o in enumerate(off):
-                lo = (F.col(f"_t{i}") + F.lit(o)) * F.lit(self.tile)
-                if o > 0:
-                    near = near & (lo - xs[i] <= F.lit(margin))
-                elif o < 0:
-                    near = near & (xs[i] - (lo + F.lit(self.tile)) <= F.lit(margin))
-            entries.append(F.when(near, group_ids(off, False)).otherwise(
-                F.array().cast("array<struct<g:bigint,nc:boolean>>")))
-        # Every group a point must reach, once, as a candidate where it is one: sort by
-        # (group, not-candidate) and keep the first entry of each group.
-        ordered = F.array_sort(F.flatten(F.array(*entries)))
-        distinct = F.filter(ordered, lambda e, i: (i == 0) | (e["g"] != ordered[i - 1]["g"]))
-        rows = home.select("ord", "features", "weight", F.explode(distinct).alias("_c")).select(
-            F.col("_c.g").alias("_g"), "ord", "features", "weight", (~F.col("_c.nc")).alias("core"))
-        self.rows = rows.repartition(self.groups, "_g").persist()
-        self.chosen: list[int] = []
-        self.cub = cover_bound(positions, cover_r, scale, self.g, dim).first()["_cub"] or 0
-
-    def close(self):
-        self.rows.unpersist()
-
-    def covered(self, centers: list[list[float]]):
-        if not centers:
-            return F.lit(False)
-        tests = [euclidean_to_literal("features", c, self.dim) <= F.lit(self.cover_r) for c in centers]
-        out = tests[0]
-        for t in tests[1:]:
-            out = out | t
-        return out
-
-    def pick(self, centers: list[list[float]]):
-        score_r, cover_r, side, offs = self.score_r, self.cover_r, self.side, self.offs
-        C = np.asarray(centers, dtype=np.float64) if centers else np.zeros((0, self.dim))
-
-        def one(pdf: pd.DataFrame) -> dict:
-            X = _matrix(pdf["features"])
-            w = pdf["weight"].to_numpy(dtype=np.float64)
-            ords = pdf["ord"].to_numpy(dtype=np.int64)
-            core = pdf["core"].to_numpy(dtype=bool)
-            unc = np.ones(len(X), dtype=bool)
-            for c in C:
-                unc &= ~(kernels.dist_to(X, c) <= cover_r)
-            best = kernels.best_in_group(X, w, ords, core, unc, score_r, side, offs) if len(X) else None
-            rest = float(w[unc & core].sum())
-            if best is None:
-                return {"s": None, "o": None, "f": None, "rest": rest}
-            return {"s": best[0], "o": best[1], "f": list(map(float, best[2])), "rest": rest}
-
-        def run(batches):
-            # Rows are hash-partitioned by group, so every group is whole in its partition.
-            parts = list(batches)
-            if not parts:
-                return
-            pdf = pd.concat(parts, ignore_index=True)
-            yield pd.DataFrame([one(g) for _, g in pdf.groupby("_g", sort=False)])
-
-        out = self.rows.mapInPandas(run, "s double, o bigint, f array<double>, rest double").collect()
-        rest = sum(r.rest for r in out)
-        bests = [(r.s, -r.o, r.f) for r in out if r.s is not None]
-        if rest <= 0:
-            return None, 0, 0
-        if not bests:
-            return None, rest, self.cub
-        s_, no, f = max(bests)
-        self.chosen.append(-no)
-        return (int(s_), -no, [float(v) for v in f]), rest, self.cub
-
-
-class _CellRound:
-    """Exact argmax of uncovered weight within the score radius, for dense tables.
-
-    Grid cells of candidates are compared with cells of uncovered points, both as sums. A cell
-    wholly within the radius of another adds its weight, one beyond it is dropped, and pairs in
-    between stay open. Candidate cells that cannot reach the best certain weight are dropped, and
-    the rest is halved in side until the points of open pairs are few enough to be tested one by
-    one, in an equi-join on the cell. No task holds all points of an area.
-
-    Above two dimensions the cells cover the first two coordinates: they only rule pairs out.
-    """
-
-    # Halvings of the first cells' side at most, and point pairs that are tested without another.
-    LEVELS = 12
-    POINT_PAIRS = 100_000_000
-
-    def __init__(self, positions: DataFrame, dim: int, score_r: float, cover_r: float, scale: float):
-        self.dim, self.score_r, self.cover_r = dim, score_r, cover_r
-        self.g = min(dim, 2)
-        self.side = cell_side(score_r / 4, scale)
-        self.levels = 0
-        while self.levels < self.LEVELS and self.side / 2 ** (self.levels + 1) > abs(scale) * 2.0 ** -30:
-            self.levels += 1
-        self.margin = score_r * 2.0 ** -20 + abs(scale) * 2.0 ** -40
-        finest = self.side / 2 ** self.levels
-        self.rows = positions.select("ord", "features", "weight", *[
-            F.floor(c / F.lit(finest)).cast("long").alias(f"_f{i}")
-            for i, c in enumerate(coords(F.col("features"), dim)[:self.g])]).persist()
-        self.cub = cover_bound(positions, cover_r, scale, self.g, dim).first()["_cub"] or 0
-
-    def close(self):
-        self.rows.unpersist()
-
-    def covered(self, centers: list[list[float]]):
-        return _any_within(range(len(centers)), centers, self.cover_r, self.dim)
-
-    def _names(self, side: str) -> list[str]:
-        return [f"_{side}{i}" for i in range(self.g)]
-
-    def _cells(self, side: str, level: int) -> list:
-        """The cells of a level as columns; those of one level nest in those of the level before."""
-        return [F.shiftright(f"_f{i}", self.levels - level).alias(n) for i, n in enumerate(self._names(side))]
-
-    def _classified(self, pairs: DataFrame, level: int) -> DataFrame:
-        """Pairs of cells not ruled out, with ``inside`` where all their points are within the radius."""
-        side = self.side / 2 ** level
-        gaps = [F.abs(F.col(a) - F.col(b)).cast("double") for a, b in zip(self._names("a"), self._names("b"))]
-        least = sum((F.greatest(x - 1, F.lit(0.0)) * F.greatest(x - 1, F.lit(0.0)) for x in gaps), F.lit(0.0))
-        most = sum(((x + 1) * (x + 1) for x in gaps), F.lit(0.0))
-        inside = F.sqrt(most) * side <= self.score_r - self.margin if self.dim == self.g else F.lit(False)
-        return pairs.where(F.sqrt(least) * side <= self.score_r + self.margin).withColumn("inside", inside)
-
-    def _children(self, cells: DataFrame, side: str) -> DataFrame:
-        """Cells with their own place in ``_n..`` columns and that of the cell they halve in its stead."""
-        names = self._names(side)
-        return cells.withColumns({f"_n{n}": F.col(n) for n in names}).withColumns({n: F.shiftright(n, 1) for n in names})
-
-    def _placed(self, cells: DataFrame, *sides: str) -> DataFrame:
-        names = [n for side in sides for n in self._names(side)]
-        return cells.drop(*names).withColumnsRenamed({f"_n{n}": n for n in names})
-
-    def pick(self, centers: list[list[float]]):
-        a, b = self._names("a"), self._names("b")
-        uncovered = self.rows.where(~self.covered(centers))
-        rest = uncovered.agg(F.sum("weight")).first()[0] or 0
-        if rest <= 0:
-            return None, 0, 0
-
-        def candidates(level: int) -> DataFrame:
-            return self.rows.groupBy(*self._cells("a", level)).agg(F.count(F.lit(1)).alias("n_a"))
-
-        def points(level: int) -> DataFrame:
-            return uncovered.groupBy(*self._cells("b", level)).agg(F.sum("weight").alias("w"),
-                                                                   F.count(F.lit(1)).alias("n_b"))
-
-        offsets = F.array(*[F.struct(*[F.lit(o).alias(n) for n, o in zip(b, off)])
-                            for off in _offsets(self.side, self.score_r, self.g)])
-        level = 0
-        cells = candidates(0).select(*a, F.lit(0).cast("long").alias("sure"))
-        pairs = candidates(0).withColumn("_o", F.explode(offsets)).select(
-            *a, "n_a", *[(F.col(x) + F.col(f"_o.{y}")).alias(y) for x, y in zip(a, b)]).join(points(0), b)
-        while True:
-            pairs = stored(self._classified(pairs, level))
-            gained = pairs.groupBy(*a).agg(
-                F.sum(F.when(F.col("inside"), F.col("w"))).alias("more"),
-                F.sum(F.when(~F.col("inside"), F.col("w"))).alias("open"),
-                F.sum(F.when(~F.col("inside"), F.col("n_a").cast("double") * F.col("n_b"))).alias("tests"),
-                F.count_if(~F.col("inside")).alias("n_open"))
-            sums = stored(cells.join(gained, a, "left").select(
-                *a, (F.col("sure") + F.coalesce("more", F.lit(0))).alias("sure"),
-                F.coalesce("open", F.lit(0)).alias("open"), "tests", "n_open"))
-            certain = sums.agg(F.max("sure")).first()[0]
-            best = sums.where(F.col("sure") + F.col("open") >= F.lit(certain)).drop("open")
-            tests, n_open = (x or 0 for x in best.agg(F.sum("tests"), F.sum("n_open")).first())
-            undecided = pairs.where(~F.col("inside")).join(best.select(*a), a).select(*a, *b)
-            # Halving both cells of a pair makes up to 4 ** g pairs of it.
-            if self.dim > self.g or level == self.levels or tests <= max(self.POINT_PAIRS, 4 ** self.g * n_open):
-                break
-            level += 1
-            halves = self._children(candidates(level), "a")
-            cells = self._placed(halves.join(best.select(*a, "sure"), a), "a").select(*a, "sure")
-            pairs = self._placed(undecided.join(halves, a).join(self._children(points(level), "b"), b), "a", "b")
-        tested = self.rows.select("ord", "features", *self._cells("a", level)).join(best.select(*a, "sure"), a)
-        near = tested.select(*a, "ord", F.col("features").alias("_cf")).join(undecided, a).join(
-            uncovered.select("features", "weight", *self._cells("b", level)), b).where(
-            euclidean(F.col("features"), F.col("_cf"), self.dim) <= F.lit(self.score_r))
-        scores = tested.select("ord", "features", F.col("sure").alias("s")).unionAll(
-            near.select("ord", "_cf", "weight")).groupBy("ord").agg(F.sum("s").alias("s"), F.first("features").alias("f"))
-        found = scores.agg(F.max(F.struct("s", (-F.col("ord")).alias("no"), "f")).alias("b")).first().b
-        return (int(found.s), -int(found.no), [float(v) for v in found.f]), rest, self.cub
-
+        return best_t
 
-def _cover_distributed(positions: DataFrame, candidates: DataFrame | None, k: int, score_r: float,
-                       cover_r: float, dim: int, scale: float, total: float, z: float | None = None,
-                       n: int | None = None):
-    """One radius guess over persisted weighted positions: picks and the weight left.
 
-    With ``z`` the guess stops as soon as it provably leaves more than ``z`` uncovered:
-    the uncovered weight minus (picks left x the most any one pick can cover) exceeds ``z``.
-    Such a guess returns no picks.
-    """
-    if score_r <= 0 and cover_r <= 0:
-        top = positions.orderBy(F.col("weight").desc(), "ord").limit(k).collect()
-        picks, left = [], total
-        for r in top:
-            left -= r.weight
-            picks.append((int(r.ord), [float(v) for v in r.features], int(r.weight), left))
-            if left <= 0:
-                break
-        return picks, left
-    if candidates is None:
-        if z is not None:
-            cub = cover_bound(positions, cover_r, scale, min(dim, 2), dim).first()["_cub"] or 0
-            if total - k * cub > z:
-                return [], total - k * cub
-        if _TileRound.fits(positions, dim, score_r, scale):
-            rnd = _TileRound(positions, dim, score_r, cover_r, scale, n or positions.count())
-        else:
-            rnd = _CellRound(positions, dim, score_r, cover_r, scale)
-    else:
-        rnd = _CoverRound(positions, candidates, dim, score_r, cover_r, scale)
+def _cover_many_candidates(positions: DataFrame, candidates: DataFrame, k: int, score_r: float, cover_r: float,
+                           dim: int, scale: float) -> list[tuple]:
+    """Greedy cover with a separate candidate set too large for literals: one pass of joins per pick."""
+    search = _CoverRound(positions, candidates, dim, score_r, cover_r, scale)
     picks, centers = [], []
     try:
-        while len(picks) < k:
-            best, rest, cub = rnd.pick(centers)
-            if best is None:
-                break
-            if z is not None and rest - (k - len(picks)) * cub > z:
-                return [], rest - (k - len(picks)) * cub
+        while len(picks) < k and (best := search.pick(centers)):
             centers.append(best[2])
-            picks.append((best[1], best[2], best[0], None))
+            picks.append(best)
         if not picks:
-            return picks, total
-        after = positions.agg(*[F.sum(F.when(~rnd.covered(centers[:i + 1]), F.col("weight")))
+            return []
+        after = positions.agg(*[F.sum(F.when(~search.covered(centers[:i + 1]), F.col("weight")))
                                 for i in range(len(picks))]).first()
     finally:
-        rnd.close()
-    after = [int(a or 0) for a in after]
-    picks = [(o, f, s, a) for (o, f, s, _), a in zip(picks, after)]
-    return picks, after[-1]
-
-
-def _persist_sized(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``df`` in partitions of about ``SOLVER_ROWS_PER_PARTITION`` rows."""
-    n = df.count()
-    parts = max(1, -(-n // SOLVER_ROWS_PER_PARTITION))
-    return df.repartition(parts).persist(), n
-
-
-def collapse_weighted(points: DataFrame) -> DataFrame:
-    """Merge equal positions (-0.0 equals 0.0): smallest ``ord`` and the summed weight.
-
-    Equal positions score and cover alike, and the smallest order key wins their ties, so
-    the solver's picks are unchanged.
-    """
-    w = F.col("weight") if "weight" in points.columns else F.lit(1)
-    return points.groupBy(F.transform("features", lambda v: v + F.lit(0.0)).alias("features")).agg(
-        F.min("ord").alias("ord"), F.sum(w).cast("long").alias("weight"))
+        search.close()
+    return [(o, f, score, int(left or 0)) for (score, o, f), left in zip(picks, after)]
 
 
 def _cover_from_candidates(pos: DataFrame, cand: DataFrame, k: int, score_r: float, cover_r: float,
@@ -732,22 +409,24 @@ def greedy_cover(points: DataFrame, k: int, radius: float, dim: int, alpha: floa
     the points themselves, covered or not.
     """
     _check(k, 0, alpha)
-    spark = points.sparkSession
-    pos, _ = _persist_sized(collapse_weighted(points))
-    total = pos.agg(F.sum("weight")).first()[0] or 0
-    if candidates is not None and candidates.limit(LITERAL_CANDIDATES + 1).count() <= LITERAL_CANDIDATES:
-        picks = _cover_from_candidates(pos, candidates.select("ord", "features"), k, (1 + 2 * alpha) * radius,
-                                       (3 + 4 * alpha) * radius, dim, total)
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
+    pos = persist_sized(collapse_weighted(points.select(
+        F.lit(0).alias("_group"), "ord", "features", weight.alias("weight"))))
+    totals, scales = weights_and_scales(pos, dim)
+    score_r, cover_r = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
+    if not totals:
+        picks = []
+    elif candidates is None:
+        picks, _ = cover_groups(pos, totals, {0: Guess(score_r, cover_r, scales[0])}, k, dim)[0]
+    elif candidates.limit(LITERAL_CANDIDATES + 1).count() <= LITERAL_CANDIDATES:
+        picks = _cover_from_candidates(pos, candidates.select("ord", "features"), k, score_r, cover_r, dim, totals[0])
     else:
-        cand = None if candidates is None else candidates.select("ord", "features")
-        scale = max_abs_coordinate(pos, dim, min(dim, 2))
-        if cand is not None:
-            scale = max(scale, max_abs_coordinate(cand, dim, min(dim, 2)))
-        picks, _ = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius,
-                                      dim, scale, total)
+        scale = max(scales[0], max_abs_coordinate(candidates, dim, min(dim, 2)))
+        picks = _cover_many_candidates(pos, candidates.select("ord", "features"), k, score_r, cover_r, dim, scale)
     pos.unpersist()
     rows = [(i + 1, o, int(s), int(a)) for i, (o, f, s, a) in enumerate(picks)]
-    return spark.createDataFrame(rows, "center_rank int, ord bigint, score bigint, uncovered_after bigint")
+    return points.sparkSession.createDataFrame(
+        rows, "center_rank int, ord bigint, score bigint, uncovered_after bigint")
 
 
 SOLVER_FIELDS = [T.StructField("center_rank", T.IntegerType()), T.StructField("ord", T.LongType()),
@@ -756,29 +435,6 @@ SOLVER_FIELDS = [T.StructField("center_rank", T.IntegerType()), T.StructField("o
                  T.StructField("final_guess", T.DoubleType()), T.StructField("n_guesses", T.IntegerType())]
 
 
-def _solve_distributed(points: DataFrame, k: int, z: float, alpha: float, dim: int):
-    """Radius doubling over one whole group with distributed guesses."""
-    m = k + int(z) + 1
-    _, r0 = starting_radius(points, m, dim)
-    pos, n = _persist_sized(collapse_weighted(points))
-    total = pos.agg(F.sum("weight")).first()[0] or 0
-    scale = max_abs_coordinate(pos, dim, min(dim, 2))
-    cand = None
-    r, guesses = r0, 1
-    try:
-        while True:
-            picks, left = _cover_distributed(pos, cand, k, (1 + 2 * alpha) * r, (3 + 4 * alpha) * r,
-                                             dim, scale, total, z=z, n=n)
-            if left <= z:
-                return r0, r, guesses, picks
-            r = fallback_radius(pos, m, dim) if r == 0 else r * 2
-            if r == 0:
-                raise ValueError("no radius covers the points")
-            guesses += 1
-    finally:
-        pos.unpersist()
-
-
 def _solver_kernel(by: Sequence[str], k: int, z: float, alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ord", kind="stable")
@@ -810,25 +466,15 @@ def kcenter_outliers(points: DataFrame, k: int, z: float, dim: int, alpha: float
     pts = points.select(*by, "ord", "features",
                         (F.col("weight") if "weight" in points.columns else F.lit(1)).cast("long").alias("weight"))
     schema = T.StructType([pts.schema[c] for c in by] + SOLVER_FIELDS)
-    small, big = _split_groups(pts, by, kernel_rows)
-    spark = points.sparkSession
-    parts = []
-    if small is not None:
-        if by:
-            parts.append(small.groupBy(*by).applyInPandas(_solver_kernel(by, k, z, alpha), schema))
-        else:
-            parts.append(small.groupBy(F.lit(0).alias("_g")).applyInPandas(_solver_kernel([], k, z, alpha), schema))
-    for key in big:
-        gp = pts.where(_group_filter(by, key)) if by else pts
-        r0, r, g, picks = _solve_distributed(gp, k, z, alpha, dim)
-        rows = [tuple(key) + (i + 1, o, f, int(s), int(a), r0, r, g) for i, (o, f, s, a) in enumerate(picks)]
-        parts.append(spark.createDataFrame(rows, schema))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    small, big, large = _split_groups(pts, by, kernel_rows)
+    solved = None if small is None else small.groupBy(*by).applyInPandas(_solver_kernel(by, k, z, alpha), schema)
+    if not big:
+        return solved
+    rows = [(*big[g], i, o, f, int(score), int(after), first, last, guesses)
+            for g, (first, last, guesses, picks) in solve_groups(large, k, z, alpha, dim).items()
+            for i, (o, f, score, after) in enumerate(picks, 1)]
+    found = points.sparkSession.createDataFrame(rows, schema)
+    return found if solved is None else found.unionByName(solved)
 
 
 def solve_coreset(coreset: DataFrame, k: int, z: int, dim: int, alpha: float = 2.0) -> DataFrame:

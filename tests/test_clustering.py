@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import geometry as geo
 from lodestar.operators import kcenter as kc
+from lodestar.operators import solver
 from lodestar.plans import clustering
 from tests.conftest import sf_dir
 
@@ -196,7 +197,7 @@ def test_two_round_operator_matches_fixture(spark):
 
 
 def test_hot_tiles_split_gives_same_picks(spark, monkeypatch):
-    monkeypatch.setattr(kc._TileRound, "HOT_TILE_ROWS", 3)
+    monkeypatch.setattr(solver.TileRound, "HOT_TILE_ROWS", 3)
     rng = np.random.default_rng(11)
     X = np.round(rng.normal(size=(80, 2)) * 2, 0) / 2
     pts = [tuple(map(float, p)) for p in X]
@@ -275,9 +276,9 @@ def test_dense_tables_are_solved_from_cell_sums(spark, monkeypatch, dim):
     rng = np.random.default_rng(dim)
     X = np.r_[rng.normal(0, 0.3, (500, dim)), rng.uniform(-3, 3, (100, dim))]
     df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "ord long, features array<double>")
-    monkeypatch.setattr(kc._TileRound, "HOT_TILE_ROWS", 100)
-    monkeypatch.setattr(kc._TileRound, "__init__", lambda *a: pytest.fail("a task would hold a whole dense tile"))
-    monkeypatch.setattr(kc._CellRound, "POINT_PAIRS", 1_000)
+    monkeypatch.setattr(solver.TileRound, "HOT_TILE_ROWS", 100)
+    monkeypatch.setattr(solver.TileRound, "__init__", lambda *a: pytest.fail("a task would hold a whole dense tile"))
+    monkeypatch.setattr(solver.CellRound, "POINT_PAIRS", 1_000)
     near = np.sqrt(((X[:, None] - X[None]) ** 2).sum(axis=2))
     left, expected = np.ones(len(X), bool), []
     for _ in range(2):
@@ -287,3 +288,38 @@ def test_dense_tables_are_solved_from_cell_sums(spark, monkeypatch, dim):
         expected.append((pick, score[pick], left.sum()))
     found = kc.greedy_cover(df, 2, 0.5, dim).orderBy("center_rank").collect()
     assert [(r.ord, r.score, r.uncovered_after) for r in found] == expected
+
+
+@pytest.mark.parametrize("hot", [50_000, 40])
+def test_large_groups_are_solved_together(spark, monkeypatch, hot):
+    """Groups with radii, numbers of guesses and ends of their own, one of them null and one all repeats."""
+    monkeypatch.setattr(solver.TileRound, "HOT_TILE_ROWS", hot)
+    monkeypatch.setattr(solver.CellRound, "POINT_PAIRS", 500)
+    rng = np.random.default_rng(17)
+    spots = {"wide": rng.normal(0, 40, (90, 2)), None: np.round(rng.normal(0, 2, (80, 2))),
+             "line": np.c_[np.arange(70.0), np.zeros(70)], "one": np.ones((60, 2)), "few": rng.normal(0, 1, (20, 2))}
+    rows, at = [], 0
+    for name, X in spots.items():
+        rows += [(at + i, x.tolist(), name, int(i % 3 + 1)) for i, x in enumerate(X)]
+        at += len(X)
+    points = spark.createDataFrame(rows, "ord long, features array<double>, part string, weight long").repartition(5)
+    found = kc.kcenter_outliers(points, 3, 9, 2, by=["part"], kernel_rows=30).collect()
+    for name in spots:
+        own = [r for r in rows if r[2] == name]
+        X, w = [r[1] for r in own], [r[3] for r in own]
+        first = X[:13]
+        radius, guesses = min(math.dist(a, b) for i, a in enumerate(first) for b in first[:i]) / 2, 1
+        while True:
+            picks, left = _brute_cover(X, w, 3, radius, 3 * radius)
+            if left <= 9:
+                break
+            if radius == 0:
+                first = [list(x) for x in dict.fromkeys(map(tuple, X))][:13]
+                radius = min(math.dist(a, b) for i, a in enumerate(first) for b in first[:i]) / 2
+            else:
+                radius *= 2
+            guesses += 1
+        mine = sorted((r for r in found if r.part == name), key=lambda r: r.center_rank)
+        assert [r.ord for r in mine] == [own[p][0] for p in picks]
+        assert {r.n_guesses for r in mine} == {guesses} and mine[0].final_guess == pytest.approx(radius)
+        assert mine[-1].uncovered_after == left
