@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class WordTokenizer:
         self.special = [t["content"] for t in rules["added_tokens"]]
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def encode_whole(self, text: str) -> bytes:
@@ -60,11 +61,11 @@ class WordTokenizer:
         else:
             self.parts.update((part, self.encode_whole(part)) for part in parts)
 
-    def learn(self, words: list[bytes]) -> None:
-        plain = [w.decode() for w in words]
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
-        if len(normal) != len(words) or any(s in text for text in (" ".join(plain),) for s in self.special):
-            self.words.update((w, self.encode_whole(p)) for w, p in zip(words, plain))
+    def learn(self, words: list[str]) -> None:
+        joined = " ".join(words)
+        normal = self.tokenizer.normalizer.normalize_str(joined).split(" ")
+        if len(normal) != len(words) or any(s in joined for s in self.special):
+            self.words.update((w, self.encode_whole(w)) for w in words)
             return
         split = [self.pattern.findall(w) for w in normal]
         if new := list({part for parts in split for part in parts if part not in self.parts}):
@@ -72,15 +73,32 @@ class WordTokenizer:
         self.words.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in zip(words, split))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+        """Little-endian unsigned 32-bit ids of each text.
+
+        The texts' different words are looked up once each; their ids are then gathered by word number.
+        """
         if len(self.words) > self.KEPT:
             self.words.clear()
         if len(self.parts) > self.KEPT:
             self.parts.clear()
-        split = [text.encode().split() for text in texts]
-        if new := list({word for words in split for word in words if word not in self.words}):
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # White space at either end of a text makes an empty word.
+        self.words[""] = b""
+        if new := [word for word in words if word not in self.words]:
             self.learn(new)
-        return [b"".join([self.words[word] for word in words]) for words in split]
+        known = [self.words[word] for word in words]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, starts = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        at = numbered.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.r_[0, np.cumsum(counts)]
+        places = np.repeat(starts[at] - ends[:-1], counts)
+        places += np.arange(ends[-1])
+        gathered = ids[places]
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [gathered[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +146,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
         encode = worker_copy(tokenizer, WordTokenizer).encode
         for batch in batches:
             ids, group, texts = (batch.column(i).to_pylist() for i in range(3))
-            for a, b in slices(texts, 1_000_000):
+            for a, b in slices(texts, 2_000_000):
                 rows = []
                 for doc_id, g, raw in zip(ids[a:b], group[a:b], encode(texts[a:b])):
                     raw += end
