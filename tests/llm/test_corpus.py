@@ -200,6 +200,19 @@ def test_shards_have_gapless_slots(docs):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_shards_keep_equal_texts_together_and_are_even(spark):
+    # Forty texts of one to seven copies, one with enough copies for more than a shard, and an empty table.
+    rows = [(1000 * i + j, f"text {i} " * (20 + i)) for i in range(40) for j in range(1 + i % 7)]
+    rows += [(90_000 + j, "copied often " * 20) for j in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = sharding.assign_shards(docs, 3).toPandas().merge(docs.toPandas(), on="doc_id")
+    spread = shards.groupby("text")["shard"].nunique()
+    assert spread.drop("copied often " * 20).max() == 1
+    sizes = shards.groupby("shard")["size"].sum()
+    assert len(sizes) == 3 and sizes.max() < 1.1 * sizes.mean()
+    assert sharding.assign_shards(docs.where("false"), 3).count() == 0
+
+
 def test_packing_is_a_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(docs.dropDuplicates(["doc_id"]), path, length=256).toPandas()
