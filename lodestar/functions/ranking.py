@@ -2,7 +2,7 @@
 
 ``top_k`` keeps a bounded result; ``top_k_per_group`` ranks inside groups in two stages so a
 hot group is split over salt buckets first; ``with_position`` numbers a whole table in sort
-order through range partitioning and per-partition offsets.
+order through range partitioning and per-partition offsets; ``running`` adds running totals likewise.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.session import checkpoint_dir
+from lodestar.sources.tables import stored
 
 SALT_BUCKETS = 64
 
@@ -77,3 +78,31 @@ def with_position(df: DataFrame, order_cols: Sequence[str], name: str = "positio
     numbered = ordered.join(F.broadcast(offsets.select("_pid", "_m0", "_off")), "_pid")
     return numbered.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long")) \
         .drop("_pid", "_mid", "_m0", "_off")
+
+
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, Column]],
+            before: bool = False) -> DataFrame:
+    """Add running totals over the rows of each key in ascending ``order``, unique within the key.
+
+    ``totals`` maps a new column to ``("sum", column)`` or ``("max", column)``; with ``before`` a row's own
+    value is left out. Rows are range-partitioned by key and order, so a key with very many rows is dealt over
+    several partitions, each of which takes over what the earlier ones add up to. Keys aren't null.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = {"sum": F.sum, "max": F.max}
+    placed = stored(df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(*keys, "_part").agg(*[kinds[kind](c).alias(f"_{name}") for name, (kind, c) in totals.items()])
+    # At most one key of a partition began in an earlier one, so there are no more rows than partitions.
+    taken = parts.select(*keys, "_part", F.count(F.lit(1)).over(earlier).alias("_parts"), *[
+        kinds[kind](f"_{name}").over(earlier).alias(f"_{name}") for name, (kind, _) in totals.items()]).where("_parts > 0")
+    within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    found = placed.select("*", *[kinds[kind](c).over(within).alias(name) for name, (kind, c) in totals.items()]).join(
+        F.broadcast(taken), [*keys, "_part"], "left")
+
+    def whole(name: str, kind: str) -> Column:
+        if kind == "max":
+            return F.greatest(name, f"_{name}")
+        return F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
+
+    return found.select(*df.columns, *[whole(name, kind).alias(name) for name, (kind, _) in totals.items()])

@@ -19,7 +19,7 @@ from lodestar.operators import kcenter as kc
 from lodestar.plans.hubs import hub_centers, pickup_points
 from lodestar.session import checkpoint_dir
 from lodestar.sources import text
-from lodestar.sources.tables import content_digest, read_table
+from lodestar.sources.tables import content_digest, read_table, stored
 
 
 def _pickups(spark, data_dir, extra: Sequence[str] = ()) -> DataFrame:
@@ -120,6 +120,26 @@ def coreset_report(spark: SparkSession, data_dir: str, k: int = 10, z: int = 200
     return rep.select("n", "k", "z", "blocks", "initial_guess", "final_guess", "n_guesses", "objective")
 
 
+def coreset_objective_bound(spark: SparkSession, data_dir: str, k: int = 10, z: int = 200, blocks: int = 16) -> DataFrame:
+    """The objective over all valid pickups, and the bound that the coreset alone gives for it.
+
+    No pickup is farther than ``coreset_radius`` from the pick that stands for it, so the objective is at most
+    that of the weighted picks plus this radius.
+    """
+    pts = _block_points(spark, data_dir, blocks)
+    picks = stored(kc.farthest_first(pts, k + z + 1, 2, by=["block"], with_weight=True))
+    sol = stored(kc.solve_coreset(picks, k, z, 2))
+    radius = picks.groupBy("block").agg(F.min("radius_after").alias("r")).agg(
+        F.max("r").alias("coreset_radius"), F.lit(picks.count()).alias("coreset_rows"))
+    near = geo.nearest_center(picks, _centers_of(sol), 2).groupBy("dist").agg(F.sum("weight").alias("weight"))
+    # At most k + z + 1 picks per block.
+    reached = near.withColumn("as_far", F.sum("weight").over(Window.orderBy(F.desc("dist")))).where(F.col("as_far") > z)
+    on_picks = reached.agg(F.coalesce(F.max("dist"), F.lit(0.0)).alias("coreset_objective"))
+    found = _objective(pts, sol, z, 2).crossJoin(radius).crossJoin(on_picks).crossJoin(sol.agg(F.first("final_guess").alias("final_guess")))
+    return found.select("n", "coreset_rows", "final_guess", "coreset_radius", "coreset_objective",
+                        (F.col("coreset_objective") + F.col("coreset_radius")).alias("bound"), "objective")
+
+
 def detector_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid 7-feature detector events with their position by event_id, from 0; stored once."""
     ev = read_table(spark, data_dir, "detector_events")
@@ -238,6 +258,22 @@ def kcenter_outlier_points(spark: SparkSession, data_dir: str, k: int = 10, z: i
         "point_id", "lat", "lon", "dist")
 
 
+def kcenter_outliers_large_radius(spark: SparkSession, data_dir: str, k: int = 10, z: int = 200,
+                                  radius: float = 0.05005) -> DataFrame:
+    """One guess of the unit-weight solver over all valid pickups, at a radius whose balls hold many of them.
+
+    ``success`` tells in every row whether at most ``z`` pickups are left uncovered at the end.
+    """
+    pts = _pickups(spark, data_dir)
+    picks = kc.greedy_cover(pts, k, radius, 2)
+    # At most k rows.
+    before = F.coalesce(F.lag("uncovered_after").over(Window.orderBy("center_rank")), F.lit(pts.count()))
+    success = F.min("uncovered_after").over(Window.partitionBy(F.lit(0))) <= z
+    told = picks.select("*", (before - F.col("uncovered_after")).cast("long").alias("gained"), success.alias("success"))
+    return pts.join(F.broadcast(told), "ord").select(
+        "center_rank", "point_id", "lat", "lon", "score", "gained", "uncovered_after", "success")
+
+
 def greedy_hub_selection(spark: SparkSession, data_dir: str, k: int = 6, radius: float = 0.01) -> DataFrame:
     """Up to k hubs chosen greedily to cover pickups at a radius."""
     hubs = hub_centers(spark, data_dir).select(F.col("center_id").alias("ord"), "features")
