@@ -172,7 +172,7 @@ class CellRound:
 
     #: Halvings of the first cells' side at most, and point pairs that are tested without another.
     LEVELS = 12
-    POINT_PAIRS = 100_000_000
+    POINT_PAIRS = 5_000_000
 
     def __init__(self, positions: DataFrame, guesses: dict[int, Guess], dim: int):
         self.dim, self.guesses = dim, guesses
