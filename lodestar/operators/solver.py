@@ -282,10 +282,12 @@ class CellRound:
 def not_covered(rows: DataFrame, guesses: dict[int, Guess], centers: dict[int, list[list[float]]],
                 dim: int) -> DataFrame:
     """Rows of the groups in ``centers`` that lie beyond the cover radius of all their group's centers."""
-    known = with_values(rows, "_centers array<array<double>>, _cover double",
-                        {g: (found, guesses[g].cover_r) for g, found in centers.items()})
-    return known.where(~F.exists("_centers", lambda c: euclidean(F.col("features"), c, dim) <= F.col("_cover"))).drop(
-        "_centers", "_cover")
+    known = with_values(rows, "_cover double", {g: (guesses[g].cover_r,) for g in centers})
+    # At most k rows for each large group.
+    table = rows.sparkSession.createDataFrame(
+        [(g, center) for g, found in centers.items() for center in found], "_of int, _center array<double>")
+    covered = (F.col("_group") == F.col("_of")) & (euclidean(F.col("features"), F.col("_center"), dim) <= F.col("_cover"))
+    return known.join(F.broadcast(table), covered, "left_anti").drop("_cover")
 
 
 def cover_groups(positions: DataFrame, totals: dict[int, int], guesses: dict[int, Guess], k: int, dim: int,
