@@ -241,6 +241,24 @@ def test_large_blocks_are_solved_together(spark, monkeypatch, per_checkpoint):
         assert sum(v[4] for k, v in few.items() if k[0] == block) == sum(r[3] for r in own)
 
 
+@pytest.mark.parametrize("candidates", [20, 100_000])
+def test_farthest_first_finds_many_picks_in_one_pass(spark, monkeypatch, candidates):
+    monkeypatch.setattr(kc, "FARTHEST_CANDIDATES", candidates)
+    spots = np.random.default_rng(8).normal(size=(600, 2))
+    points = spark.createDataFrame([(i, x.tolist(), i % 2) for i, x in enumerate(spots)],
+                                   "ord long, features array<double>, block int").persist()
+    points.count()
+    spark.sparkContext.setJobGroup(f"farthest-{candidates}", "passes over the points")
+    found = kc.farthest_first(points, 60, 2, by=["block"], kernel_rows=0).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"farthest-{candidates}"))
+    spark.sparkContext.setJobGroup("other", "")
+    for block in (0, 1):
+        picks = [r.ord for r in sorted((r for r in found if r.block == block), key=lambda r: r.center_rank)]
+        assert picks == [2 * i + block for i in _brute_farthest(spots[block::2].tolist(), 60)]
+    if candidates > len(spots):
+        assert jobs < 30
+
+
 def test_detector_reports_equal_brute_force(spark):
     data = sf_dir("sf0.001")
     k, z = 4, 6
