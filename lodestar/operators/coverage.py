@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.distance import coords
-from lodestar.operators.geometry import ball_join, grid_pairs
-from lodestar.sources.tables import stored
+from lodestar.operators.solver import CellRound, Cells, Guess
 
-#: Candidates scored again at once; twice as many each time these don't settle a pick.
-RESCORED = 64
+#: Cells of candidates that are weighed again, or split, at once.
+RESCORED = 4_096
 
 
 def greedy_sites(candidates: DataFrame, points: DataFrame, k: int, radius: float, dim: int) -> list[tuple]:
@@ -18,35 +16,18 @@ def greedy_sites(candidates: DataFrame, points: DataFrame, k: int, radius: float
 
     ``candidates`` hold ``ord, features``, ``points`` ``features, weight``; a site covers what lies within
     ``radius``. Ties go to the smaller ``ord``; the search ends when all weight is covered or no candidate
-    covers any. All candidates are scored once, in a join on grid cells. As a score can only fall while
-    others are picked, old scores are upper bounds: only the highest are scored again, until one is
-    certain to be the best.
+    covers any. Candidates are weighed by cells, and singly only where a cell could hold the best. As a score
+    can only fall while others are picked, old scores are upper bounds for all later picks.
     """
-    left = stored(points.select("features", "weight"))
-    pairs = grid_pairs(candidates.select("ord", "features"), left, radius, dim)
-    scores = stored(pairs.groupBy(F.col("l_ord").alias("ord")).agg(
-        F.first("l_features").alias("features"), F.sum("r_weight").alias("score")))
-    total = left.agg(F.sum("weight")).first()[0] or 0
+    group = F.lit(0).alias("_group")
+    search = CellRound(Cells(candidates.select(group, "ord", "features", F.lit(0).alias("weight")), dim),
+                       {0: Guess(radius, radius, 0.0)},
+                       Cells(points.select(group, F.lit(0).alias("ord"), "features", "weight"), dim))
+    search.AT_ONCE = RESCORED
     picks: list[tuple] = []
-    while len(picks) < k and total > 0:
-        n, best = RESCORED, None
-        while True:
-            top = scores.orderBy(F.desc("score"), "ord").limit(n + 1).collect()
-            exact = {r.ord: r.score for r in top[:n]}
-            if picks:
-                again = scores.where(F.col("ord").isin(list(exact))).select(F.col("ord").alias("center_id"), "features")
-                found = ball_join(again, left, radius, dim, point_cols=("weight",)).groupBy("center_id").agg(F.sum("weight").alias("w"))
-                exact = dict.fromkeys(exact, 0) | {r.center_id: r.w for r in found.collect()}
-            if exact:
-                best = min((-score, ord_) for ord_, score in exact.items())
-            if len(top) <= n or best < (-top[n].score, top[n].ord):
-                break
-            n *= 2
-        if best is None or best[0] == 0:
+    while len(picks) < k:
+        left, gained, ord_, site = search.pick({0: [p[1] for p in picks]}).get(0, (0, 0, None, None))
+        if not gained:
             break
-        gained, site = -best[0], next(r for r in top if r.ord == best[1])
-        total -= gained
-        picks.append((site.ord, list(site.features), gained, total))
-        at = F.sqrt(sum(((c - F.lit(x)) * (c - F.lit(x)) for c, x in zip(coords(F.col("features"), dim), site.features)), F.lit(0.0)))
-        left = stored(left.where(at > radius))
+        picks.append((ord_, site, gained, left - gained))
     return picks

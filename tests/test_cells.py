@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lodestar.operators import cells, kcenter, solver
+from lodestar.operators import cells, coverage, kcenter, solver
 
 
 def test_weight_within_equals_all_distances():
@@ -33,3 +33,20 @@ def test_crowded_points_are_scored_singly_only_near_the_best(spark, monkeypatch)
         left &= np.sqrt(((X - X[row.ord]) ** 2).sum(axis=1)) > 1.5
         assert row.uncovered_after == left.sum()
     assert sum(asked) < len(found) * len(X)
+
+
+def test_few_sites_are_weighed_singly(spark, monkeypatch):
+    monkeypatch.setattr(solver.Cells, "CELLS", 256)
+    asked, weights = [], solver.Cells.weights
+    monkeypatch.setattr(solver.Cells, "weights", lambda self, group, *a: asked.append(len(group)) or weights(self, group, *a))
+    X = np.random.default_rng(6).normal(0, 1, (4000, 2))
+    sites = spark.createDataFrame([(i, x.tolist(), 1 + i % 3) for i, x in enumerate(X)], "ord long, features array<double>, weight long")
+    found = coverage.greedy_sites(sites, sites.where("ord % 2 = 0"), 3, 0.5, 2)
+    left = np.where(np.arange(len(X)) % 2 == 0, 1 + np.arange(len(X)) % 3, 0)
+    for ord_, _, gained, rest in found:
+        scores = np.concatenate([(np.sqrt(((some[:, None] - X[None]) ** 2).sum(axis=2)) <= 0.5) @ left for some in np.array_split(X, 10)])
+        assert (ord_, gained) == (scores.argmax(), scores.max())
+        left[np.sqrt(((X - X[ord_]) ** 2).sum(axis=1)) <= 0.5] = 0
+        assert rest == left.sum()
+    assert len(found) == 3 and 0 < sum(asked) < 3 * len(X)
+    assert coverage.greedy_sites(sites.limit(0), sites, 3, 0.5, 2) == coverage.greedy_sites(sites, sites.limit(0), 3, 0.5, 2) == []
