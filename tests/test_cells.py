@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lodestar.operators import cells, coverage, kcenter, solver
+from lodestar.operators import cells, coverage, kcenter, kernels, solver
 
 
 def test_weight_within_equals_all_distances():
@@ -50,3 +50,30 @@ def test_few_sites_are_weighed_singly(spark, monkeypatch):
         assert rest == left.sum()
     assert len(found) == 3 and 0 < sum(asked) < 3 * len(X)
     assert coverage.greedy_sites(sites.limit(0), sites, 3, 0.5, 2) == coverage.greedy_sites(sites, sites.limit(0), 3, 0.5, 2) == []
+
+
+def test_radii_that_leave_too_much_are_passed_over_without_picks(spark, monkeypatch):
+    monkeypatch.setattr(solver.TileRound, "HOT_TILE_ROWS", 100)
+    picked, pick = [], solver.CellRound.pick
+    monkeypatch.setattr(solver.CellRound, "pick", lambda self, centers: picked.append(self) or pick(self, centers))
+    rng = np.random.default_rng(8)
+    X = np.r_[rng.normal(0, 1, (2400, 2)), rng.uniform(-60, 60, (60, 2))]
+    points = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "ord long, features array<double>")
+    found = kcenter.kcenter_outliers(points, 3, 9, 2, kernel_rows=100).orderBy("center_rank").collect()
+    _, radius, guesses, picks, _, _ = kernels.kcenter_outliers(X, np.ones(len(X)), 3, 9, 0.0)
+    assert [(r.ord, r.final_guess, r.n_guesses) for r in found] == [(p, radius, guesses) for p in picks]
+    assert guesses > 8 and len(set(map(id, picked))) <= 3
+
+
+def test_no_balls_leave_less_than_the_bound():
+    rng = np.random.default_rng(9)
+    X, weight = rng.normal(0, 1, (60, 2)), rng.integers(1, 9, 60)
+    points = np.zeros(len(X), [("weight", "i8"), ("reach", "f8"), ("mid", "f8", (2,))])
+    points["weight"], points["mid"] = weight, X
+    for radius in (0.1, 0.4, 0.9):
+        near = np.sqrt(((X[:, None] - X[None]) ** 2).sum(axis=2)) <= radius
+        least = min(weight[~(a | b)].sum() for a in near for b in near)
+        after = min(weight[~(near[0] | b)].sum() for b in near)
+        bound = solver.Leftover(points, radius)
+        assert 0 < bound.after([], radius, 2, np.inf) <= least
+        assert bound.after([X[0].tolist()], radius, 1, np.inf) <= after
