@@ -69,6 +69,19 @@ def test_ngram_join_equals_brute_force(docs, texts):
     assert ngram_join.ngram_join(docs.limit(0)).count() == 0
 
 
+def test_shared_shingles_are_counted_once_over_many_tasks(spark):
+    base = words(70, 60).split()
+    texts = {i: " ".join(base[:30 + i] + words(71 + i, 30).split()) for i in range(6)}
+    sets = {i: ngram_join.word_shingles(t, 5) for i, t in texts.items()}
+    keys = {i: ngram_join.set_key(s) for i, s in sets.items()}
+    component = {i: i // 2 for i in texts}
+    expected = {keys[i]: sum(any(x in sets[j] for j in texts if component[j] != component[i]) for x in s)
+                for i, s in sets.items()}
+    rows = spark.createDataFrame([(keys[i], component[i], t) for i, t in texts.items()], "key long, a long, text string")
+    found = ngram_join.shared_outside(rows, 5, 50)
+    assert [(r.key, r.outside) for r in found.orderBy("key").collect()] == sorted(expected.items())
+
+
 def test_families_near_the_limit_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 7)
     monkeypatch.setattr(ngram_join, "HELD_COUNTS", 50)
@@ -89,6 +102,14 @@ def test_families_near_the_limit_equal_brute_force(spark, monkeypatch):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
 
 
+def test_sketches_differ_no_more_than_their_sets():
+    every = np.random.default_rng(2).integers(0, 2 ** 64, 900, dtype=np.uint64)
+    for start, end in [(0, 300), (20, 320), (200, 800), (300, 600)]:
+        a, b = (np.frombuffer(ngram_join.sketch(x), np.uint64) for x in (every[:300], every[start:end]))
+        differ, apart = int(np.bitwise_count(a ^ b).sum()), len(np.setxor1d(every[:300], every[start:end]))
+        assert apart / 4 <= differ <= apart
+
+
 def test_repeated_strings_equal_brute_force(docs, texts):
     length, raw = 200, [t.encode() for _, t in texts]
     strings = [r[i:i + length] for r in raw for i in range(len(r) - length + 1)]
