@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,6 +103,15 @@ def test_families_near_the_limit_equal_brute_force(spark, monkeypatch):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
 
 
+def test_hashes_travel_in_three_quarters_of_their_size():
+    hashes = np.sort(np.random.default_rng(1).integers(0, 2 ** 64, 600_000, dtype=np.uint64))
+    some = hashes[200_000:225_000]
+    raw = repeated_spans.to_bytes(some)
+    assert (repeated_spans.from_bytes(raw) == some).all()
+    assert pa.compress(raw, "lz4_raw").size < 0.78 * some.nbytes
+    assert len(repeated_spans.from_bytes(repeated_spans.to_bytes(some[:0]))) == 0
+
+
 def test_sketches_differ_no_more_than_their_sets():
     every = np.random.default_rng(2).integers(0, 2 ** 64, 900, dtype=np.uint64)
     for start, end in [(0, 300), (20, 320), (200, 800), (300, 600)]:
